@@ -24,7 +24,6 @@ from rillet.operators import rank_by, utc_date
 from rillet.sources import permissive_records, strict_drop_reason, strict_records
 from rillet.sources import load_table
 
-ONE = F.lit(1)
 
 
 def clean_strict(lines: DataFrame) -> DataFrame:
@@ -61,9 +60,9 @@ def input_counts(lines: DataFrame) -> DataFrame:
     one pass with a single-row result."""
     trimmed = trim_line("line")
     return lines.agg(
-        F.count(ONE).alias("n_lines"),
-        F.count(F.when(trimmed != "", ONE)).alias("n_records"),
-        F.count(F.when(strict_drop_reason("line").isNull(), ONE)).alias("n_kept_strict"))
+        F.count("*").alias("n_lines"),
+        F.count(F.when(trimmed != "", F.lit(1))).alias("n_records"),
+        F.count(F.when(strict_drop_reason("line").isNull(), F.lit(1))).alias("n_kept_strict"))
 
 
 def reconcile(lines: DataFrame) -> DataFrame:
@@ -93,7 +92,7 @@ def amount_parse_mismatch(lines: DataFrame) -> DataFrame:
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Raw line texts held by two or more rows (blank lines ignored)."""
     return (lines.where(trim_line("line") != "").groupBy("line")
-            .agg(F.count(ONE).alias("n_copies"), F.min("line_id").alias("first_line_id"),
+            .agg(F.count("*").alias("n_copies"), F.min("line_id").alias("first_line_id"),
                  F.max("line_id").alias("last_line_id"))
             .where(F.col("n_copies") >= 2))
 
@@ -104,7 +103,7 @@ def dedup_category_totals(lines: DataFrame) -> DataFrame:
     kept = lines.where(strict_drop_reason("line").isNull()).select("line").distinct()
     parsed = strict_records(kept)
     return parsed.groupBy("category").agg(round_cents(F.sum("amount")).alias("total_sales"),
-                                          F.count(ONE).alias("n_lines"))
+                                          F.count("*").alias("n_lines"))
 
 
 def _sale_date_and_lateness(lines: DataFrame) -> DataFrame:
@@ -124,10 +123,10 @@ def landing_file_stats(lines: DataFrame, allowance_days: int = 2) -> DataFrame:
     trimmed = trim_line("line")
     late = F.coalesce(F.col("days_late") > allowance_days, F.lit(False))
     return (_sale_date_and_lateness(lines).groupBy("source_file")
-            .agg(F.max("landed_at").alias("landed_at"), F.count(ONE).alias("n_lines"),
-                 F.count(F.when(trimmed == "", ONE)).alias("n_blank"),
-                 F.count(F.when(strict_drop_reason("line").isNull(), ONE)).alias("n_kept"),
-                 F.count(F.when(late, ONE)).alias("n_late")))
+            .agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("n_lines"),
+                 F.count(F.when(trimmed == "", F.lit(1))).alias("n_blank"),
+                 F.count(F.when(strict_drop_reason("line").isNull(), F.lit(1))).alias("n_kept"),
+                 F.count(F.when(late, F.lit(1))).alias("n_late")))
 
 
 def ranked(totals: DataFrame) -> DataFrame:

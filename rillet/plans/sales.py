@@ -26,7 +26,6 @@ from rillet.operators import (
 )
 from rillet.sources import load_table
 
-ONE = F.lit(1)
 
 
 def _nonnull(df: DataFrame, *cols: str) -> DataFrame:
@@ -49,7 +48,7 @@ def city_totals(purchases: DataFrame) -> DataFrame:
     """Sales and revenue per city, merging spellings that differ only in case, surrounding
     blanks or Unicode composition. Rows are first reduced per raw spelling, so the key
     (NFC, trim, lower) is computed once per distinct spelling rather than once per row."""
-    per_raw = purchases.groupBy("city").agg(F.count(ONE).alias("n"), F.sum("amount").alias("s"))
+    per_raw = purchases.groupBy("city").agg(F.count("*").alias("n"), F.sum("amount").alias("s"))
     return (per_raw.withColumn("city_key", name_key("city", compose=True))
             .groupBy("city_key")
             .agg(F.sum("n").alias("n_sales"), F.sum("s").alias("total_amount")))
@@ -57,15 +56,15 @@ def city_totals(purchases: DataFrame) -> DataFrame:
 
 def payment_totals(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("payment").agg(
-        F.count(ONE).alias("n_sales"), F.sum("amount").alias("total_amount"),
+        F.count("*").alias("n_sales"), F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("avg_amount"))
 
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
     """Sales, revenue (refunds included) and refunds per day with a known date."""
     return (_nonnull(purchases, "sale_date").groupBy("sale_date")
-            .agg(F.count(ONE).alias("n_sales"), F.sum("amount").alias("revenue"),
-                 F.count(F.when(F.col("amount") < 0, ONE)).alias("n_refunds"))
+            .agg(F.count("*").alias("n_sales"), F.sum("amount").alias("revenue"),
+                 F.count(F.when(F.col("amount") < 0, F.lit(1))).alias("n_refunds"))
             .orderBy("sale_date"))
 
 
@@ -73,7 +72,7 @@ def monthly_category(purchases: DataFrame) -> DataFrame:
     return (_nonnull(purchases, "sale_date")
             .withColumn("month", F.date_format("sale_date", "yyyy-MM"))
             .groupBy("month", "category")
-            .agg(F.count(ONE).alias("n_sales"), F.sum("amount").alias("revenue")))
+            .agg(F.count("*").alias("n_sales"), F.sum("amount").alias("revenue")))
 
 
 HOUR_MINUTE = r"^([0-9]{1,2}):([0-9]{2})$"
@@ -87,14 +86,14 @@ def hourly_profile(purchases: DataFrame) -> DataFrame:
     valid = t.rlike(HOUR_MINUTE) & hour.between(0, 23) & minute.between(0, 59)
     return (purchases.where(F.coalesce(valid, F.lit(False)))
             .groupBy(hour.alias("hour"))
-            .agg(F.count(ONE).alias("n_sales"), F.sum("amount").alias("revenue")))
+            .agg(F.count("*").alias("n_sales"), F.sum("amount").alias("revenue")))
 
 
 def weekday_profile(purchases: DataFrame) -> DataFrame:
     """Per ISO weekday (1 = Monday .. 7 = Sunday)."""
     return (_nonnull(purchases, "sale_date")
             .groupBy((F.weekday("sale_date") + 1).alias("weekday"))
-            .agg(F.count(ONE).alias("n_sales"), F.sum("amount").alias("revenue"),
+            .agg(F.count("*").alias("n_sales"), F.sum("amount").alias("revenue"),
                  F.avg("amount").alias("avg_amount")))
 
 
@@ -113,7 +112,7 @@ def city_category_rollup(purchases: DataFrame) -> DataFrame:
     rows already reduced to one per (city, category), so its three-fold expansion touches
     aggregated rows only."""
     pairs = purchases.groupBy("city", "category").agg(
-        F.count(ONE).alias("n"), F.sum("amount").alias("s"))
+        F.count("*").alias("n"), F.sum("amount").alias("s"))
     level = (F.when(F.grouping_id() == 0, F.lit("city_category"))
              .when(F.grouping_id() == 1, F.lit("city")).otherwise(F.lit("all")))
     return (pairs.rollup("city", "category")
@@ -123,7 +122,7 @@ def city_category_rollup(purchases: DataFrame) -> DataFrame:
 
 def payment_mix_by_city(purchases: DataFrame) -> DataFrame:
     counts = _nonnull(purchases, "city", "payment").groupBy("city", "payment").agg(
-        F.count(ONE).alias("n_sales"))
+        F.count("*").alias("n_sales"))
     city_rows = F.sum("n_sales").over(Window.partitionBy("city"))
     return counts.withColumn("share", F.col("n_sales") / city_rows)
 
@@ -131,9 +130,9 @@ def payment_mix_by_city(purchases: DataFrame) -> DataFrame:
 def refunds_by_category(purchases: DataFrame) -> DataFrame:
     refund = F.col("amount") < 0
     return (_nonnull(purchases, "amount").groupBy("category")
-            .agg(F.count(F.when(refund, ONE)).alias("n_refunds"),
+            .agg(F.count(F.when(refund, F.lit(1))).alias("n_refunds"),
                  F.coalesce(F.sum(F.when(refund, F.col("amount"))), F.lit(0.0)).alias("refund_total"),
-                 F.count(ONE).alias("_n"))
+                 F.count("*").alias("_n"))
             .select("category", "n_refunds", "refund_total",
                     (F.col("n_refunds") / F.col("_n")).alias("refund_rate")))
 
@@ -142,7 +141,7 @@ def refunds_by_category(purchases: DataFrame) -> DataFrame:
 
 def top_cities(purchases: DataFrame, k: int = 10) -> DataFrame:
     per_city = _nonnull(purchases, "city", "amount").groupBy("city").agg(
-        F.sum("amount").alias("revenue"), F.count(ONE).alias("n_sales"))
+        F.sum("amount").alias("revenue"), F.count("*").alias("n_sales"))
     order = [F.col("revenue").desc_nulls_last(), F.col("city").asc()]
     return ranked_top_k(per_city, order, k).select(
         F.col("rank").cast("int"), "city", "revenue", "n_sales")
@@ -177,7 +176,7 @@ def city_day_peak(purchases: DataFrame) -> DataFrame:
     return days.groupBy("city").agg(
         F.max_by("sale_date", best).alias("peak_date"),
         F.max("rev").alias("peak_revenue"),
-        F.count(ONE).alias("n_days"))
+        F.count("*").alias("n_days"))
 
 
 # --- series ---------------------------------------------------------------------------------
@@ -206,7 +205,7 @@ def day_over_day_change(purchases: DataFrame) -> DataFrame:
 
 def rolling_7day_revenue(purchases: DataFrame, days: int = 7) -> DataFrame:
     per_day = (_nonnull(purchases, "sale_date", "city", "amount").groupBy("city", "sale_date")
-               .agg(F.sum("amount").alias("s"), F.count(ONE).alias("c")))
+               .agg(F.sum("amount").alias("s"), F.count("*").alias("c")))
     w = (Window.partitionBy("city").orderBy(F.unix_date("sale_date"))
          .rangeBetween(-(days - 1), 0))
     return per_day.select("city", "sale_date", F.sum("s").over(w).alias("revenue_7d"),
@@ -259,8 +258,8 @@ def heavy_hitter_cities(purchases: DataFrame, support: float = 0.01) -> DataFram
     """Cities holding at least ``support`` of all rows. Counting per city is a map-side
     combined aggregate whose output is one row per city, so it is cheap at any scale; the
     counts returned are exact, well inside the allowed error."""
-    n = purchases.agg(F.count(ONE)).scalar()
-    counts = _nonnull(purchases, "city").groupBy("city").agg(F.count(ONE).alias("est_rows"))
+    n = purchases.agg(F.count("*")).scalar()
+    counts = _nonnull(purchases, "city").groupBy("city").agg(F.count("*").alias("est_rows"))
     return counts.where(F.col("est_rows") >= F.lit(support) * n)
 
 

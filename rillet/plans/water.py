@@ -30,7 +30,6 @@ from rillet.operators import (
 )
 from rillet.sources import WATER_COLUMNS, load_table, water_line_problem, water_records
 
-ONE = F.lit(1)
 MEASURES = WATER_COLUMNS[2:]
 SHARES = ("agri_use", "industrial_use", "household_use")
 
@@ -103,9 +102,9 @@ def exact_duplicates(water: DataFrame) -> DataFrame:
 def conflicting_records(water: DataFrame) -> DataFrame:
     """Country-years with at least two different full rows."""
     distinct_rows = (_nonnull(water, "country", "year").groupBy(*WATER_COLUMNS)
-                     .agg(F.count(ONE).alias("_c")))
+                     .agg(F.count("*").alias("_c")))
     return (distinct_rows.groupBy("country", "year")
-            .agg(F.sum("_c").alias("n_rows"), F.count(ONE).alias("n_distinct"),
+            .agg(F.sum("_c").alias("n_rows"), F.count("*").alias("n_distinct"),
                  F.min("total_consumption").alias("min_total"),
                  F.max("total_consumption").alias("max_total"))
             .where(F.col("n_distinct") >= 2))
@@ -116,7 +115,7 @@ def panel_dedup(water: DataFrame) -> DataFrame:
     smallest as a tuple, so reruns agree)."""
     keyed = _nonnull(water, "country", "year").withColumn("country_key", name_key("country"))
     row = F.min(F.struct(*MEASURES)).alias("_row")
-    out = keyed.groupBy("country_key", "year").agg(F.count(ONE).alias("n_source_rows"), row)
+    out = keyed.groupBy("country_key", "year").agg(F.count("*").alias("n_source_rows"), row)
     return out.select("country_key", "year", "n_source_rows", *[F.col("_row")[m].alias(m) for m in MEASURES])
 
 
@@ -162,7 +161,7 @@ def country_yoy_change(water: DataFrame) -> DataFrame:
 
 def rolling_3yr_avg(water: DataFrame, years: int = 3) -> DataFrame:
     per = (_nonnull(water, "country", "year", "per_capita").groupBy("country", "year")
-           .agg(F.sum("per_capita").alias("_s"), F.count(ONE).alias("_c")))
+           .agg(F.sum("per_capita").alias("_s"), F.count("*").alias("_c")))
     w = Window.partitionBy("country").orderBy("year").rangeBetween(-(years - 1), 0)
     return per.select("country", "year", (F.sum("_s").over(w) / F.sum("_c").over(w)).alias("avg_3y"),
                       F.sum("_c").over(w).alias("n_values"))
@@ -200,7 +199,7 @@ def risk_streaks(water: DataFrame) -> DataFrame:
     years = _risk_years(water)
     island = F.col("year") - F.row_number().over(Window.partitionBy("country").orderBy("year"))
     runs = (years.withColumn("_island", island).groupBy("country", "_island")
-            .agg(F.count(ONE).alias("_len"), F.min("year").alias("_start"), F.max("year").alias("_end")))
+            .agg(F.count("*").alias("_len"), F.min("year").alias("_start"), F.max("year").alias("_end")))
     best = F.max_by(F.struct("_len", "_start", "_end"), F.struct(F.col("_len"), F.negative("_start")))
     out = runs.groupBy("country").agg(best.alias("_best"), F.sum("_len").alias("n_risk_years"))
     return out.select("country", F.col("_best._len").cast("int").alias("longest_streak"),
@@ -274,13 +273,13 @@ def per_capita_quantiles_approx(water: DataFrame) -> DataFrame:
 def rainfall_bands(water: DataFrame, width: float = 250.0) -> DataFrame:
     rows = _nonnull(water, "year").where(_finite("rainfall") & (F.col("rainfall") >= 0))
     band = (F.floor(F.col("rainfall") / width) * width).cast("double")
-    return rows.groupBy("year", band.alias("band_start")).agg(F.count(ONE).alias("n_rows"))
+    return rows.groupBy("year", band.alias("band_start")).agg(F.count("*").alias("n_rows"))
 
 
 def agri_depletion_correlation(water: DataFrame) -> DataFrame:
     pairs = _nonnull(water, "year").where(_finite("agri_use") & _finite("groundwater_depletion"))
     out = pairs.groupBy("year").agg(
-        F.count(ONE).alias("n_pairs"), F.corr("agri_use", "groundwater_depletion").alias("_r"),
+        F.count("*").alias("n_pairs"), F.corr("agri_use", "groundwater_depletion").alias("_r"),
         F.var_pop("agri_use").alias("_vx"), F.var_pop("groundwater_depletion").alias("_vy"))
     ok = (F.col("n_pairs") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     return out.select("year", "n_pairs", F.when(ok, F.col("_r")).alias("correlation"))
@@ -294,7 +293,7 @@ def sector_volumes(water: DataFrame) -> DataFrame:
 
     return rows.groupBy("year").agg(
         vol("agri_use").alias("agri_volume"), vol("industrial_use").alias("industrial_volume"),
-        vol("household_use").alias("household_volume"), F.count(ONE).alias("n_rows"))
+        vol("household_use").alias("household_volume"), F.count("*").alias("n_rows"))
 
 
 # Threshold grid of the sensitivity report: depletion and rainfall thresholds around the
@@ -318,7 +317,7 @@ def threshold_sensitivity(water: DataFrame, depletion: tuple[float, ...] = DEPLE
     r_level = sum((F.coalesce(F.col("rainfall") < r, F.lit(False))).cast("int") for r in rain)
     agri = F.coalesce(F.col("agri_use") > agri_above, F.lit(False))
     groups = (water.groupBy("country", agri.alias("_agri"), d_level.alias("_d"), r_level.alias("_r"))
-              .agg(F.count(ONE).alias("_n")))
+              .agg(F.count("*").alias("_n")))
     grid = F.array(*[F.struct(F.lit(i + 1).alias("need_d"), F.lit(d).alias("depletion_above"),
                               F.lit(len(rain) - j).alias("need_r"), F.lit(r).alias("rainfall_below"))
                      for i, d in enumerate(dep) for j, r in enumerate(rain)])

@@ -1,0 +1,5 @@
+"""Writers for text, CSV and Parquet outputs."""
+
+from rillet.sinks.files import write_csv, write_key_value, write_parquet
+
+__all__ = ["write_csv", "write_key_value", "write_parquet"]
