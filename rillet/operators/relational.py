@@ -20,14 +20,16 @@ def project(df: DataFrame, keep: list[str], rounded: dict[str, int] | None = Non
 
 def threshold_condition(above: dict[str, float] | None = None,
                         below: dict[str, float] | None = None) -> Column:
-    """Conjunction of strict ``>`` and ``<`` tests. A NULL fails its test; NaN counts as
-    larger than every number (Spark's ordering), so it passes ``>`` and fails ``<``."""
-    cond = F.lit(True)
-    for c, x in (above or {}).items():
-        cond = cond & F.coalesce(F.col(c) > F.lit(x), F.lit(False))
-    for c, x in (below or {}).items():
-        cond = cond & F.coalesce(F.col(c) < F.lit(x), F.lit(False))
-    return cond
+    """Conjunction of strict ``>`` and ``<`` tests; NaN counts as larger than every number
+    (Spark's ordering), so it passes ``>`` and fails ``<``. A NULL operand makes the result
+    NULL, which a filter treats as failing; the plain comparisons let Spark push the
+    filter into Parquet scans. Wrap in ``coalesce(.., False)`` for use as a value."""
+    tests = [F.col(c) > F.lit(x) for c, x in (above or {}).items()]
+    tests += [F.col(c) < F.lit(x) for c, x in (below or {}).items()]
+    cond = None
+    for t in tests:
+        cond = t if cond is None else cond & t
+    return F.lit(True) if cond is None else cond
 
 
 def filter_thresholds(df: DataFrame, above: dict[str, float] | None = None,
