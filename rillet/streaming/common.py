@@ -29,10 +29,11 @@ WATER_LINE_SCHEMA = StructType([
 
 def read_landing(spark: SparkSession, landing: str, schema: StructType,
                  max_files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files arriving in ``landing`` (one sub-folder per landing
-    file is allowed), oldest first. The file list already taken is kept in the query's
-    checkpoint, so every file is read exactly once across restarts."""
-    reader = spark.readStream.schema(schema).option("latestFirst", False)
+    """A stream of the Parquet files arriving anywhere below ``landing``, oldest first. The
+    file list already taken is kept in the query's checkpoint, so every file is read
+    exactly once across restarts."""
+    reader = (spark.readStream.schema(schema).option("latestFirst", False)
+              .option("recursiveFileLookup", True))
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(landing.rstrip("/") + "/*/").select(*schema.fieldNames())
+    return reader.parquet(landing).select(*schema.fieldNames())
