@@ -22,6 +22,7 @@ from rillet.functions import (
 )
 from rillet.operators import rank_by, utc_date
 from rillet.sources import permissive_records, strict_drop_reason, strict_records
+from rillet.session import run_dir
 from rillet.sources import load_table
 
 
@@ -38,6 +39,30 @@ def quarantine(lines: DataFrame) -> DataFrame:
             .select("line_id", "source_file", "reason", "line"))
 
 
+def clean_and_quarantine(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
+    """Split export lines into the clean table and the quarantine table in one pass.
+
+    Every line is parsed once and written to ``target`` partitioned by ``status``
+    (``kept`` / ``dropped``), so the clean output and the quarantine sit side by side and
+    the raw lines are scanned a single time. Returns both tables as stored.
+    """
+    trimmed = trim_line("line")
+    fields = split_fields(trimmed)
+    reason = strict_drop_reason("line")
+    tagged = lines.select(
+        "line_id", "source_file", "line", reason.alias("reason"),
+        F.when(reason.isNull(), field(fields, 4)).alias("category"),
+        F.when(reason.isNull(), parse_double_strict(field(fields, 5))).alias("amount"),
+        F.when(reason.isNull(), field(fields, 6)).alias("payment"),
+        F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("dropped")).alias("status"))
+    tagged.write.mode("overwrite").partitionBy("status").parquet(target)
+    stored = lines.sparkSession.read.parquet(target)
+    clean = stored.where(F.col("status") == "kept").select(
+        "line_id", "source_file", "category", "amount", "payment")
+    dropped = stored.where(F.col("status") == "dropped").select("line_id", "source_file", "reason", "line")
+    return clean, dropped
+
+
 def typed_lines(lines: DataFrame) -> DataFrame:
     """The six typed sale columns, as a headerless TSV reader with a declared schema reads them."""
     return permissive_records(lines, keep=("line_id",))
@@ -143,6 +168,12 @@ def sales_lines_clean_strict(spark: SparkSession, tables: str) -> DataFrame:
     return clean_strict(_lines(spark, tables))
 
 
+def sales_lines_quarantine(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes the clean and quarantine tables side by side in a new shared folder and
+    returns the stored quarantine."""
+    return clean_and_quarantine(_lines(spark, tables), run_dir(spark, "export_cleaning"))[1]
+
+
 def sales_lines_typed(spark: SparkSession, tables: str) -> DataFrame:
     return typed_lines(_lines(spark, tables))
 

@@ -28,6 +28,8 @@ from rillet.operators import (
     top_k,
     top_n_per_group,
 )
+from rillet.session import run_dir
+from rillet.sinks import write_parquet
 from rillet.sources import WATER_COLUMNS, load_table, water_line_problem, water_records
 
 MEASURES = WATER_COLUMNS[2:]
@@ -344,6 +346,12 @@ def csv_shape(lines: DataFrame) -> DataFrame:
     return dataset_shape(water_records(lines))
 
 
+def store(report: DataFrame, target: str) -> DataFrame:
+    """Write a report as a Parquet table at ``target`` and return the stored table."""
+    write_parquet(report, target)
+    return report.sparkSession.read.parquet(target)
+
+
 # --- reports over a folder of tables --------------------------------------------------------
 
 def _water(spark: SparkSession, tables: str) -> DataFrame:
@@ -387,7 +395,8 @@ def water_panel_dedup(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def water_invalid_values(spark: SparkSession, tables: str) -> DataFrame:
-    return invalid_values(_water(spark, tables))
+    """Stores the invalid-values report in a new shared folder and returns it as stored."""
+    return store(invalid_values(_water(spark, tables)), run_dir(spark, "water_invalid_values"))
 
 
 def water_share_anomalies(spark: SparkSession, tables: str) -> DataFrame:
@@ -467,7 +476,8 @@ def water_csv_typed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def water_csv_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return csv_bad_lines(_csv_lines(spark, tables))
+    """Stores the quarantined lines in their own table and returns it as stored."""
+    return store(csv_bad_lines(_csv_lines(spark, tables)), run_dir(spark, "water_csv_quarantine"))
 
 
 def water_dataset_shape(spark: SparkSession, tables: str) -> DataFrame:
