@@ -6,6 +6,7 @@ from rillet.functions.numbers import (
     is_integer_text,
     is_lenient_number,
     is_strict_number,
+    number_value,
     parse_decimal,
     parse_double_lenient,
     parse_double_strict,
@@ -23,11 +24,12 @@ from rillet.functions.text import (
     trim_blanks,
     trim_line,
     unquote,
+    unquote_cells,
 )
 
 __all__ = [
     "blank_to_null", "field", "is_decimal_number", "is_integer_text", "is_lenient_number",
-    "is_strict_number", "name_key", "nfc", "parse_decimal", "parse_double_lenient",
+    "is_strict_number", "name_key", "nfc", "number_value", "parse_decimal", "parse_double_lenient",
     "parse_double_strict", "parse_integer", "parse_iso_date", "round_cents", "round_half_up",
-    "split_csv_cells", "split_fields", "trim_blanks", "trim_line", "unquote",
+    "split_csv_cells", "split_fields", "trim_blanks", "trim_line", "unquote", "unquote_cells",
 ]

@@ -48,12 +48,17 @@ def is_integer_text(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
 
 
-def _to_double(c: Column) -> Column:
-    text = trim_line(c)
-    return (F.when(text.rlike(r"(?i)^[+-]?nan$"), F.lit(float("nan")))
+def number_value(c: Column | str) -> Column:
+    """The double value of text already known to be a number under either rule; the sign of
+    NaN is ignored."""
+    text = trim_line(_col(c))
+    return (F.when(F.lower(text).isin("nan", "+nan", "-nan"), F.lit(float("nan")))
             .otherwise(text.try_cast("double")))
 
 
+_to_double = number_value
+
+
 def parse_double_strict(c: Column | str) -> Column:
     """Parse with ``Double.parseDouble`` rules; NULL where that would throw."""
     c = _col(c)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 # Plain SQL trim only removes spaces and would leave tabs at the ends of a line.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 
-# A comma that is followed by an even number of double quotes lies outside any quoted field.
-_COMMA_OUTSIDE_QUOTES = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV cell and its closing comma, matched from where the previous cell ended (\G): a
+# field wholly in double quotes (commas allowed inside) or any run of non-commas. The line
+# gets one extra comma so every cell ends with one. Linear: no backtracking across cells.
+_CSV_CELL = r'\G("[^"]*"(?=,)|[^,]*),'
 
 
 def _col(c: Column | str) -> Column:
@@ -33,8 +35,14 @@ def split_fields(c: Column | str, sep: str = "\t") -> Column:
 
 
 def split_csv_cells(c: Column | str) -> Column:
-    """Split a CSV line on commas that are not inside double quotes."""
-    return F.split(_col(c), _COMMA_OUTSIDE_QUOTES, -1)
+    """Split a CSV line on commas, keeping commas inside a field that is wholly enclosed in
+    double quotes; a trailing comma yields a final empty cell."""
+    return F.regexp_extract_all(F.concat(_col(c), F.lit(",")), F.lit(_CSV_CELL), 1)
+
+
+def unquote_cells(cells: Column | str) -> Column:
+    """Unquote every cell of an array and turn empty cells into NULL."""
+    return F.transform(_col(cells), lambda x: F.nullif(unquote(x), F.lit("")))
 
 
 def field(fields: Column | str, position: int) -> Column:

@@ -22,8 +22,9 @@ from rillet.functions import (
 )
 from rillet.operators import rank_by, utc_date
 from rillet.sources import permissive_records, strict_drop_reason, strict_records
+from rillet.sources.export_lines import FIELDS, with_strict_fields
 from rillet.session import run_dir
-from rillet.sources import load_table
+from rillet.sources import load_table, spread
 
 
 
@@ -104,11 +105,10 @@ def reconcile(lines: DataFrame) -> DataFrame:
 
 def amount_parse_mismatch(lines: DataFrame) -> DataFrame:
     """Lines whose amount text the strict and the lenient rules read differently."""
-    trimmed = trim_line("line")
-    fields = split_fields(trimmed)
-    text = field(fields, 5)
-    out = (lines.where((trimmed != "") & (F.size(fields) >= 5))
-           .select("line_id", text.alias("amount_text"))
+    fields = F.col(FIELDS)
+    out = (with_strict_fields(lines.select("line_id", "line"))
+           .where(~((F.size(fields) == 1) & (field(fields, 1) == "")) & (F.size(fields) >= 5))
+           .select("line_id", field(fields, 5).alias("amount_text"))
            .withColumn("strict_amount", parse_double_strict("amount_text"))
            .withColumn("lenient_amount", parse_double_lenient("amount_text")))
     return out.where(~F.col("strict_amount").eqNullSafe(F.col("lenient_amount")))
@@ -124,11 +124,11 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def dedup_category_totals(lines: DataFrame) -> DataFrame:
     """Strict revenue per category counting each distinct kept line text once. Lines are
-    filtered before the de-duplication shuffle and copies collapse map-side."""
-    kept = lines.where(strict_drop_reason("line").isNull()).select("line").distinct()
-    parsed = strict_records(kept)
-    return parsed.groupBy("category").agg(round_cents(F.sum("amount")).alias("total_sales"),
-                                          F.count("*").alias("n_lines"))
+    parsed and filtered before the de-duplication shuffle, and copies collapse map-side."""
+    kept = strict_records(lines, keep=("line",)).groupBy("line").agg(
+        F.first("category").alias("category"), F.first("amount").alias("amount"))
+    return kept.groupBy("category").agg(round_cents(F.sum("amount")).alias("total_sales"),
+                                        F.count("*").alias("n_lines"))
 
 
 def _sale_date_and_lateness(lines: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def ranked(totals: DataFrame) -> DataFrame:
 # --- reports over a folder of tables --------------------------------------------------------
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, "purchase_lines")
+    return spread(load_table(spark, tables, "purchase_lines"))
 
 
 def sales_lines_clean_strict(spark: SparkSession, tables: str) -> DataFrame:

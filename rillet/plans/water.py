@@ -30,7 +30,8 @@ from rillet.operators import (
 )
 from rillet.session import run_dir
 from rillet.sinks import write_parquet
-from rillet.sources import WATER_COLUMNS, load_table, water_line_problem, water_records
+from rillet.sources import WATER_COLUMNS, load_table, spread, water_records
+from rillet.sources.water_csv import problem_of, with_cells
 
 MEASURES = WATER_COLUMNS[2:]
 SHARES = ("agri_use", "industrial_use", "household_use")
@@ -337,7 +338,8 @@ def csv_typed(lines: DataFrame) -> DataFrame:
 
 
 def csv_bad_lines(lines: DataFrame) -> DataFrame:
-    return (lines.withColumn("reason", water_line_problem("line"))
+    cells = with_cells(lines.select("source_file", "line_no", "line"))
+    return (cells.withColumn("reason", problem_of("line"))
             .where(F.col("reason").isNotNull())
             .select("source_file", "line_no", "reason", "line"))
 
@@ -359,7 +361,7 @@ def _water(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return load_table(spark, tables, "water_csv_lines")
+    return spread(load_table(spark, tables, "water_csv_lines"))
 
 
 def water_top_consumers(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,7 @@ from rillet.sources.export_lines import (
     strict_drop_reason,
     strict_records,
 )
-from rillet.sources.files import load_table, read_delimited, read_lines, read_parquet
+from rillet.sources.files import load_table, read_delimited, read_lines, read_parquet, spread
 from rillet.sources.water_csv import (
     WATER_COLUMNS,
     WATER_HEADER,
@@ -18,5 +18,5 @@ from rillet.sources.water_csv import (
 __all__ = [
     "STRICT_DROP_REASONS", "WATER_COLUMNS", "WATER_HEADER", "WATER_HEADER_NAMES", "load_table",
     "permissive_records", "read_delimited", "read_lines", "read_parquet", "strict_drop_reason",
-    "strict_records", "water_line_problem", "water_records",
+    "spread", "strict_records", "water_line_problem", "water_records",
 ]

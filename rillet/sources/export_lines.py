@@ -6,6 +6,9 @@ Two readings of the same lines:
   fields and a number in field 5; everything else is dropped;
 * :func:`permissive_records` - a headerless tab-separated reader with a declared schema:
   every non-blank line becomes a record, unreadable cells become NULL.
+
+Each line is split once into an array column in its own projection; the rules then read
+that column, so the split is never repeated per rule.
 """
 
 from __future__ import annotations
@@ -14,47 +17,52 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions import (
-    blank_to_null,
     field,
     is_strict_number,
+    number_value,
     parse_double_lenient,
-    parse_double_strict,
     parse_iso_date,
     split_fields,
     trim_line,
-    unquote,
+    unquote_cells,
 )
 
 STRICT_DROP_REASONS = ("blank", "too_few_fields", "bad_amount")
 SALE_FIELDS = ("sale_date", "sale_time", "city", "category", "amount", "payment")
+FIELDS = "_fields"
 
 
-def strict_drop_reason(line: Column | str = "line") -> Column:
-    """The first strict rule a raw line breaks, or NULL when the line is kept."""
-    trimmed = trim_line(line)
-    fields = split_fields(trimmed)
-    return (F.when(trimmed == "", F.lit("blank"))
+def with_strict_fields(lines: DataFrame, line: str = "line") -> DataFrame:
+    """Add ``_fields``: the line trimmed of control characters and blanks, split on TAB."""
+    return lines.withColumn(FIELDS, split_fields(trim_line(line)))
+
+
+def drop_reason_of(fields: Column | str = FIELDS) -> Column:
+    """First strict rule broken, from the split fields: ``blank`` (the trimmed line is empty),
+    ``too_few_fields`` (under six) or ``bad_amount`` (field 5 is not a number); NULL if kept."""
+    fields = F.col(fields) if isinstance(fields, str) else fields
+    return (F.when((F.size(fields) == 1) & (field(fields, 1) == ""), F.lit("blank"))
              .when(F.size(fields) < 6, F.lit("too_few_fields"))
              .when(~is_strict_number(field(fields, 5)), F.lit("bad_amount")))
 
 
+def strict_drop_reason(line: Column | str = "line") -> Column:
+    """The first strict rule a raw line breaks, or NULL when the line is kept."""
+    return drop_reason_of(split_fields(trim_line(line)))
+
+
 def strict_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Kept lines with ``category`` (field 4 as written), ``amount`` (field 5 parsed) and
     ``payment`` (field 6); ``keep`` columns are carried along."""
-    trimmed = trim_line(line)
-    fields = split_fields(trimmed)
-    return (lines
-            .where((trimmed != "") & (F.size(fields) >= 6) & is_strict_number(field(fields, 5)))
+    fields = F.col(FIELDS)
+    return (with_strict_fields(lines.select(*keep, line), line)
+            .where((F.size(fields) >= 6) & is_strict_number(field(fields, 5)))
             .select(*keep,
                     field(fields, 4).alias("category"),
-                    parse_double_strict(field(fields, 5)).alias("amount"),
+                    number_value(field(fields, 5)).alias("amount"),
                     field(fields, 6).alias("payment")))
 
 
-def _cell(fields: Column, position: int) -> Column:
-    return blank_to_null(unquote(field(fields, position)))
-
-
 def permissive_records(lines: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed six-column records from every non-blank line.
 
@@ -62,13 +70,13 @@ def permissive_records(lines: DataFrame, line: str = "line", keep: tuple[str, ..
     them, an empty or missing cell is NULL and cells past the sixth are ignored. The date
     must be a valid ``yyyy-MM-dd`` day and the amount a lenient number, else NULL.
     """
-    fields = split_fields(line)
-    return (lines
-            .where(trim_line(line) != "")
+    cells = F.col("_cells")
+    return (lines.where(trim_line(line) != "")
+            .select(*keep, unquote_cells(split_fields(line)).alias("_cells"))
             .select(*keep,
-                    parse_iso_date(_cell(fields, 1)).alias("sale_date"),
-                    _cell(fields, 2).alias("sale_time"),
-                    _cell(fields, 3).alias("city"),
-                    _cell(fields, 4).alias("category"),
-                    parse_double_lenient(_cell(fields, 5)).alias("amount"),
-                    _cell(fields, 6).alias("payment")))
+                    parse_iso_date(field(cells, 1)).alias("sale_date"),
+                    field(cells, 2).alias("sale_time"),
+                    field(cells, 3).alias("city"),
+                    field(cells, 4).alias("category"),
+                    parse_double_lenient(field(cells, 5)).alias("amount"),
+                    field(cells, 6).alias("payment")))
