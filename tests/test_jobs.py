@@ -65,3 +65,12 @@ def test_water_job_outputs_and_summary(spark, folder):
     assert {tuple(r) for r in run.risk_by_country.collect()} == {("A", 1), ("A, Upper", 1), ("C", 1)}
     run = run_water(spark, src, dst)
     assert {r.output: r.n_rows for r in run.summary.collect()} == summary
+
+
+def test_csv_sink_keeps_surrounding_blanks(spark, folder):
+    from rillet.sinks import write_csv
+    df = spark.createDataFrame([(" Music", 1.0), ("Music ", 2.0), ("Music", 3.0), (None, 4.0)],
+                               "category string, total double")
+    write_csv(df, folder)
+    back = spark.read.option("header", True).schema("category string, total double").csv(folder)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
