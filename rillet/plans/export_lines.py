@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions import (
     field,
+    is_strict_number,
+    number_value,
     parse_double_lenient,
     parse_double_strict,
     parse_iso_date,
@@ -19,6 +21,7 @@ from rillet.functions import (
     round_half_up,
     split_fields,
     trim_line,
+    unquote_cells,
 )
 from rillet.operators import rank_by, utc_date
 from rillet.sources import permissive_records, strict_drop_reason, strict_records
@@ -92,15 +95,30 @@ def input_counts(lines: DataFrame) -> DataFrame:
 
 
 def reconcile(lines: DataFrame) -> DataFrame:
-    """Strict and permissive totals side by side (full outer match; NULL matches nothing)."""
-    strict = strict_totals(lines).withColumnRenamed("total_sales", "strict_total")
-    loose = (permissive_totals(lines).withColumnRenamed("total_sales", "permissive_total")
-             .withColumnRenamed("category", "_pcat"))
-    both = strict.join(loose, strict["category"] == loose["_pcat"], "full_outer")
+    """Strict and permissive totals side by side (full outer match; NULL matches nothing).
+
+    One scan serves both readings: each line yields its strict (category, amount) when kept
+    and its permissive (category, amount) when not blank, tagged by side; a single grouped
+    aggregate totals both, and the per-category pivot runs on the aggregated rows only.
+    """
+    strict_fields = split_fields(trim_line("line"))
+    cells = unquote_cells(split_fields("line"))
+    kept = (F.size(strict_fields) >= 6) & is_strict_number(field(strict_fields, 5))
+    readings = lines.select(F.explode(F.array(
+        F.struct(F.lit("strict").alias("side"), field(strict_fields, 4).alias("category"),
+                 number_value(field(strict_fields, 5)).alias("amount"), kept.alias("ok")),
+        F.struct(F.lit("permissive").alias("side"), field(cells, 4).alias("category"),
+                 parse_double_lenient(field(cells, 5)).alias("amount"),
+                 (trim_line("line") != "").alias("ok")))).alias("r")).select("r.*")
+    totals = (readings.where("ok").groupBy("side", "category")
+              .agg(F.sum("amount").alias("s")))
+    strict_total = F.max(F.when(F.col("side") == "strict", round_cents("s")))
+    loose_total = F.max(F.when(F.col("side") == "permissive", round_half_up("s", 2)))
+    both = totals.groupBy("category").agg(strict_total.alias("strict_total"),
+                                          loose_total.alias("permissive_total"))
     same = (F.col("strict_total").isNotNull() & F.col("permissive_total").isNotNull()
             & (F.col("strict_total") == F.col("permissive_total")))
-    return both.select(F.coalesce("category", "_pcat").alias("category"), "strict_total",
-                       "permissive_total", (~same).alias("differs"))
+    return both.select("category", "strict_total", "permissive_total", (~same).alias("differs"))
 
 
 def amount_parse_mismatch(lines: DataFrame) -> DataFrame:
@@ -124,9 +142,10 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 
 def dedup_category_totals(lines: DataFrame) -> DataFrame:
     """Strict revenue per category counting each distinct kept line text once. Lines are
-    parsed and filtered before the de-duplication shuffle, and copies collapse map-side."""
-    kept = strict_records(lines, keep=("line",)).groupBy("line").agg(
-        F.first("category").alias("category"), F.first("amount").alias("amount"))
+    parsed and filtered before the de-duplication shuffle; category and amount depend on
+    the text only, so grouping on all three stays a hash aggregate and copies collapse
+    map-side."""
+    kept = strict_records(lines, keep=("line",)).select("line", "category", "amount").distinct()
     return kept.groupBy("category").agg(round_cents(F.sum("amount")).alias("total_sales"),
                                         F.count("*").alias("n_lines"))
 

@@ -20,10 +20,10 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions import field, parse_decimal, parse_integer, round_cents, split_fields
+from rillet.functions import field, parse_decimal, parse_integer, round_cents, round_half_up, split_fields
 from rillet.operators import rank_by, rename_columns, row_count
-from rillet.plans.sales import category_totals
 from rillet.plans.water import at_risk, risk_by_country, risk_by_year, top_consumers, yearly_trend
+from rillet.session import reliable_checkpoint
 from rillet.sinks import write_csv, write_key_value, write_parquet
 from rillet.sources import WATER_COLUMNS, WATER_HEADER_NAMES, permissive_records, strict_records
 
@@ -64,14 +64,18 @@ def run_permissive_sales(spark: SparkSession, source: str, target: str,
 
     Reports the number of records and the first ``preview_rows`` records (file order), then
     writes the ranked totals as CSV with a header under ``target``, replacing older output.
+    The input is scanned once: the per-category aggregate also counts records, and it is
+    pinned in the shared checkpoint folder before both the count and the write read it.
     """
     records = permissive_records(_read_text(spark, source), line="value")
-    n = records.count()
     head = records.limit(preview_rows).collect()
+    per_category = reliable_checkpoint(records.groupBy("category").agg(
+        round_half_up(F.sum("amount"), 2).alias("total_sales"), F.count("*").alias("_n")))
+    n = per_category.agg(F.sum("_n")).first()[0] or 0
     log.info("records read: %d", n)
     for row in head:
         log.info("record: %s", row)
-    ranked = category_totals(records)
+    ranked = rank_by(per_category.select("category", "total_sales"), "total_sales", ["category"])
     write_csv(ranked, target, header=True)
     return PermissiveSalesRun(n, head, ranked)
 
