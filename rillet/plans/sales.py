@@ -248,10 +248,17 @@ def distinct_cities_by_category(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("category").agg(F.count_distinct("city").alias("n_cities"))
 
 
-def distinct_cities_approx(purchases: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate per day: fixed-size sketches merged map-side."""
+def distinct_cities_approx(purchases: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct cities per day from HyperLogLog sketches (Apache DataSketches).
+
+    Sketches have a fixed size (2^k buckets), are built per partition and merged after the
+    shuffle, so the cost does not grow with the number of cities. Small sets are kept as
+    exact coupon lists, so days with few cities are counted exactly; large sets have a
+    relative standard error of about 1.04 / sqrt(2^k) (0.8 % at k = 14).
+    """
+    sketch = F.hll_sketch_agg("city", lg_config_k)
     return (_nonnull(purchases, "sale_date").groupBy("sale_date")
-            .agg(F.approx_count_distinct("city", rsd).alias("approx_cities")))
+            .agg(F.hll_sketch_estimate(sketch).alias("approx_cities")))
 
 
 def heavy_hitter_cities(purchases: DataFrame, support: float = 0.01) -> DataFrame:
