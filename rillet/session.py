@@ -55,6 +55,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def reliable_checkpoint(df):
-    """Cut lineage by writing ``df`` to the shared checkpoint folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage by writing ``df`` as a Parquet table in a new folder below the shared
+    checkpoint folder and reading it back.
+
+    The result is computed exactly once and survives the loss of any executor; unlike an
+    RDD checkpoint of an uncached plan it is not computed a second time for the write, and
+    the columnar file is cheap to re-read.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "pinned")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
