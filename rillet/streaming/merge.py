@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from rillet.operators import join_lookup
+from rillet.operators.joins import MAX_BROADCAST_ROWS
 from rillet.session import reliable_checkpoint
 from rillet.sources import strict_records
 
@@ -86,12 +86,17 @@ def merge_category_totals(spark: SparkSession, store: str, lines: DataFrame) ->
     log = _read_log(spark, store)
     files = lines.select("source_file", "landed_at").distinct()
     # Pinned before the log changes, so the set of files cannot shift under the merge.
-    new_files = reliable_checkpoint(
-        join_lookup(files, log.select("source_file").distinct(), "source_file", "left_anti"))
+    merged_files = log.select("source_file")
+    if merged_files.count() <= MAX_BROADCAST_ROWS:  # one row per merged file; footer-only count
+        merged_files = F.broadcast(merged_files)
+    new_files = reliable_checkpoint(files.join(merged_files, "source_file", "left_anti"))
     n_files = new_files.count()
     if n_files == 0:
         return 0
-    fresh = file_totals(join_lookup(lines, new_files.select("source_file"), "source_file", "left_semi"))
+    batch_files = new_files.select("source_file")
+    if n_files <= MAX_BROADCAST_ROWS:
+        batch_files = F.broadcast(batch_files)
+    fresh = file_totals(lines.join(batch_files, "source_file", "left_semi"))
     version, old = _current(spark, store)
     o, n = old.alias("o"), fresh.alias("n")
     newest = F.greatest(F.struct(F.col("o.last_landed_at"), F.col("o.last_file")),
