@@ -134,4 +134,10 @@ def run_water(spark: SparkSession, source: str, target: str) -> WaterRun:
         write_parquet(df, paths[name])
     stored = {name: spark.read.parquet(p) for name, p in paths.items()}
     risk = stored["at_risk"]
-    return WaterRun(paths, output_summary(stored), risk_by_country(risk), risk_by_year(risk))
+    run = WaterRun(paths, output_summary(stored), risk_by_country(risk), risk_by_year(risk))
+    for row in run.summary.collect():  # one row per output
+        log.info("%s: %d rows", row.output, row.n_rows)
+    for title, dist, shown in (("at-risk records per country", run.risk_by_country, 20),
+                               ("at-risk records per year", run.risk_by_year, 25)):
+        log.info("%s (first %d): %s", title, shown, dist.limit(shown).collect())
+    return run
