@@ -19,14 +19,18 @@ from pyspark.sql import functions as F
 
 from rillet.functions.text import _col, trim_line
 
-_BLANK = r"[\x00-\x20]*"
-_DECIMAL = r"(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
-_HEX = r"0[xX](?:[0-9a-fA-F]+\.?[0-9a-fA-F]*|\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
+# Possessive quantifiers (``*+``, ``++``): each run of digits or blanks is consumed once and
+# never split between two quantifiers, so matching stays linear even on fields that are
+# kilobytes of digits followed by junk. The accepted language is unchanged because the
+# token after every possessive run can never be part of that run.
+_BLANK = r"[\x00-\x20]*+"
+_DECIMAL = r"(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_HEX = r"0[xX](?:[0-9a-fA-F]++(?:\.[0-9a-fA-F]*+)?|\.[0-9a-fA-F]++)[pP][+-]?[0-9]++"
 
 STRICT_NUMBER = rf"^{_BLANK}[+-]?(?:NaN|Infinity|(?:{_DECIMAL}|{_HEX})[fFdD]?){_BLANK}$"
 LENIENT_NUMBER = rf"^{_BLANK}[+-]?(?:{_DECIMAL}[fFdD]?|(?i:nan|inf|infinity)){_BLANK}$"
 DECIMAL_NUMBER = rf"^{_BLANK}[+-]?{_DECIMAL}{_BLANK}$"
-INTEGER_TEXT = rf"^{_BLANK}[+-]?[0-9]+{_BLANK}$"
+INTEGER_TEXT = rf"^{_BLANK}[+-]?[0-9]++{_BLANK}$"
 
 
 def is_strict_number(c: Column | str) -> Column:
