@@ -60,19 +60,17 @@ def number_value(c: Column | str) -> Column:
             .otherwise(text.try_cast("double")))
 
 
-_to_double = number_value
-
 
 def parse_double_strict(c: Column | str) -> Column:
     """Parse with ``Double.parseDouble`` rules; NULL where that would throw."""
     c = _col(c)
-    return F.when(is_strict_number(c), _to_double(c))
+    return F.when(is_strict_number(c), number_value(c))
 
 
 def parse_double_lenient(c: Column | str) -> Column:
     """Parse with the lenient CSV rule; NULL where it does not apply."""
     c = _col(c)
-    return F.when(is_lenient_number(c), _to_double(c))
+    return F.when(is_lenient_number(c), number_value(c))
 
 
 def parse_decimal(c: Column | str) -> Column:

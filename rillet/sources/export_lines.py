@@ -28,7 +28,6 @@ from rillet.functions import (
 )
 
 STRICT_DROP_REASONS = ("blank", "too_few_fields", "bad_amount")
-SALE_FIELDS = ("sale_date", "sale_time", "city", "category", "amount", "payment")
 FIELDS = "_fields"
 
 

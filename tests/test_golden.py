@@ -6,7 +6,6 @@ from __future__ import annotations
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from rillet.functions import parse_double_lenient, parse_double_strict, round_cents, round_half_up
 from rillet.plans import export_lines, water
