@@ -121,3 +121,19 @@ def test_merge_is_idempotent_and_equals_recomputation(spark, lines):
     want = kept.groupBy("category").agg(
         F.sum("amount"), F.count("*"), F.max(F.struct("landed_at", "source_file")).source_file).collect()
     assert not diff_rows([tuple(r) for r in got], [tuple(r) for r in want])
+
+
+def test_ingest_stopped_mid_stream_resumes_without_loss_or_repeats(spark, lines):
+    work = tempfile.mkdtemp(prefix="rillet-stop-")
+    landing, table, ck = (os.path.join(work, p) for p in ("landing", "table", "ck"))
+    files = sorted(r.source_file for r in lines.select("source_file").distinct().collect())
+    _stage(lines, landing, files)
+    query = ingest_export_files(spark, landing, table, ck, max_files_per_batch=1, wait=False)
+    deadline = time.time() + 120
+    while query.isActive and query.lastProgress is None and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()
+    ingest_export_files(spark, landing, table, ck, max_files_per_batch=2)
+    got = spark.read.parquet(table)
+    want = export_lines.clean_strict(lines)
+    assert got.count() == got.select("line_id").distinct().count() == want.count()
