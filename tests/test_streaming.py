@@ -84,12 +84,20 @@ def test_stream_totals_equal_batch_totals(spark, lines):
 
 def test_watermarked_daily_revenue_keeps_every_must_count_line(spark, lines):
     work = tempfile.mkdtemp(prefix="rillet-daily-")
-    landing, table, ck = (os.path.join(work, p) for p in ("landing", "updates", "ck"))
+    landing, table, ck, closed = (os.path.join(work, p) for p in ("landing", "updates", "ck", "closed"))
     for files in _rounds(lines, landing):
         _stage(lines, landing, files)
-        stream_daily_revenue(spark, landing, table, ck, max_files_per_batch=1)
+        stream_daily_revenue(spark, landing, table, ck, max_files_per_batch=1, closed=closed)
     got = {r.sale_date: (r.revenue, r.n_lines) for r in
            latest_per_key(spark, table, ["sale_date"], ["revenue", "n_lines"]).collect()}
+    emitted = spark.read.parquet(closed).collect()
+    assert len(emitted) == len({r.sale_date for r in emitted})
+    newest = max(got)
+    import datetime as _dt
+    assert {r.sale_date for r in emitted} <= {d for d in got if d < newest - _dt.timedelta(days=2)}
+    assert len(emitted) >= len(got) // 2
+    for r in emitted:
+        assert (r.revenue, r.n_lines) == got[r.sale_date]
     kept = export_lines.clean_strict(lines).join(lines.select("line_id", "line", "landed_at"), "line_id")
     rows = sorted(kept.collect(), key=lambda r: (r.landed_at, r.line_id))
     latest, by_file, must, every = None, {}, {}, {}
