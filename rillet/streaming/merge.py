@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -50,7 +51,7 @@ def _read_log(spark: SparkSession, store: str) -> DataFrame:
     path = _log_path(store)
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except Exception:  # no merge has been committed yet
+    except AnalysisException:  # no merge has been committed yet
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,12 +64,11 @@ def _publish_daily(table: str, closed: str | None, lateness_days: int):
         latest = F.max_by(F.struct("revenue", "n_lines"), F.col("batch_id")).alias("_v")
         days = (log.where(done).groupBy("sale_date").agg(latest)
                 .select("sale_date", "_v.revenue", "_v.n_lines"))
-        if os.path.isdir(closed) or "://" in closed:
-            try:
-                earlier = spark.read.parquet(closed).where(F.col("batch_id") < batch_id)
-                days = days.join(earlier.select("sale_date"), "sale_date", "left_anti")
-            except Exception:  # nothing emitted yet
-                pass
+        try:
+            earlier = spark.read.parquet(closed).where(F.col("batch_id") < batch_id)
+            days = days.join(earlier.select("sale_date"), "sale_date", "left_anti")
+        except AnalysisException:  # no day has been emitted yet
+            pass
         days.write.mode("overwrite").parquet(os.path.join(closed, f"batch_id={batch_id}"))
     return write
 
