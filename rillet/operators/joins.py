@@ -9,7 +9,7 @@ from rillet.session import reliable_checkpoint
 
 # Above this many rows a lookup side is shuffled with the other side instead of being
 # copied to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "inner",

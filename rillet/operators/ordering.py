@@ -59,16 +59,16 @@ def running_total(df: DataFrame, order: list[Column], value: str, total_col: str
                   partitions: int | None = None) -> DataFrame:
     """Running sum of ``value`` along a global order, computed without a single-task window.
 
-    The rows are range-partitioned on the order and pinned in the shared checkpoint folder;
+    The rows are range-partitioned on the order (adaptive execution merges neighbouring
+    ranges when they are small, which keeps partition ids in order) and pinned in the
+    shared checkpoint folder;
     each partition's total (one row per partition, a fixed small number) gives the offset at
     which the partition starts, and a per-partition window adds its local running sum.
     ``before_col`` receives the sum of all rows strictly before the row and ``position_col``
     its 1-based position.
     """
-    spark = df.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = reliable_checkpoint(
-        df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()))
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = reliable_checkpoint(ranged.withColumn("_part", F.spark_partition_id()))
     offsets = (tagged.groupBy("_part")
                .agg(F.sum(value).alias("_part_sum"), F.count(F.lit(1)).alias("_part_rows")))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
