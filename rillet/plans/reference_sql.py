@@ -9,7 +9,7 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def oracle_queries() -> dict[str, str]:
+def reference_queries() -> dict[str, str]:
     out = {}
     if os.path.isdir(SQL_DIR):
         for name in sorted(os.listdir(SQL_DIR)):

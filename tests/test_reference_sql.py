@@ -9,12 +9,12 @@ import duckdb
 import pytest
 
 from rillet.plans import export_lines, sales, steps, water
-from rillet.plans.oracles import oracle_queries
+from rillet.plans.reference_sql import reference_queries
 from tests.compare import diff_rows
 
 TABLES = ("purchase_lines", "purchases", "water_usage", "water_csv_lines")
 REPORTS = {name: getattr(mod, name) for mod in (sales, export_lines, water, steps)
-           for name in oracle_queries() if hasattr(mod, name)}
+           for name in reference_queries() if hasattr(mod, name)}
 
 
 def _duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -38,7 +38,7 @@ def folder(request, data_dir):
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_matches_reference_sql(spark, folder, name):
     got = REPORTS[name](spark, folder)
-    want = _duck(folder).execute(oracle_queries()[name]).fetchall()
+    want = _duck(folder).execute(reference_queries()[name]).fetchall()
     rows = got.collect()
     assert [f.name for f in got.schema.fields] == [c for c in _columns(folder, name)]
     problems = diff_rows([tuple(r) for r in rows], want)
@@ -46,5 +46,5 @@ def test_report_matches_reference_sql(spark, folder, name):
 
 
 def _columns(folder: str, name: str) -> list[str]:
-    rel = _duck(folder).sql(oracle_queries()[name])
+    rel = _duck(folder).sql(reference_queries()[name])
     return list(rel.columns)
