@@ -20,6 +20,7 @@ from rillet.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from the command line."""
     parser = argparse.ArgumentParser(prog="rillet", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=["strict-sales", "permissive-sales", "water"])
     parser.add_argument("source")

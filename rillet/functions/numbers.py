@@ -49,6 +49,7 @@ def is_decimal_number(c: Column | str) -> Column:
 
 
 def is_integer_text(c: Column | str) -> Column:
+    """True for a whole number with optional sign and blanks (NULL input gives false)."""
     return F.coalesce(_col(c).rlike(INTEGER_TEXT), F.lit(False))
 
 

@@ -158,12 +158,14 @@ def _sale_date_and_lateness(lines: DataFrame) -> DataFrame:
 
 
 def late_lines(lines: DataFrame, allowance_days: int = 2) -> DataFrame:
+    """Lines whose sale date lies more than ``allowance_days`` before the day they landed."""
     return (_sale_date_and_lateness(lines).where(F.col("days_late") > allowance_days)
             .select("line_id", "source_file", "sale_date", "landed_at",
                     F.col("days_late").cast("int")))
 
 
 def landing_file_stats(lines: DataFrame, allowance_days: int = 2) -> DataFrame:
+    """Per landing file: lines, blank lines, strictly kept lines and late lines."""
     trimmed = trim_line("line")
     late = F.coalesce(F.col("days_late") > allowance_days, F.lit(False))
     return (_sale_date_and_lateness(lines).groupBy("source_file")
@@ -174,6 +176,7 @@ def landing_file_stats(lines: DataFrame, allowance_days: int = 2) -> DataFrame:
 
 
 def ranked(totals: DataFrame) -> DataFrame:
+    """Category totals ordered by total (largest first, NULL last), ties by category."""
     return rank_by(totals, "total_sales", ["category"])
 
 
@@ -184,6 +187,8 @@ def _lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_lines_clean_strict(spark: SparkSession, tables: str) -> DataFrame:
+    """Kept lines with their category, parsed amount and payment, from the ``purchase_lines``
+    table in ``tables``."""
     return clean_strict(_lines(spark, tables))
 
 
@@ -194,32 +199,50 @@ def sales_lines_quarantine(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_lines_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """The six typed sale columns, as a headerless TSV reader with a declared schema reads them,
+    from the ``purchase_lines`` table in ``tables``."""
     return typed_lines(_lines(spark, tables))
 
 
 def sales_input_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """All lines, lines a permissive reader turns into records and strictly kept lines, in one
+    pass with a single-row result, from the ``purchase_lines`` table in ``tables``."""
     return input_counts(_lines(spark, tables))
 
 
 def sales_strict_vs_permissive_reconcile(spark: SparkSession, tables: str) -> DataFrame:
+    """Strict and permissive totals side by side (full outer match; NULL matches nothing), from
+    the ``purchase_lines`` table in ``tables``."""
     return reconcile(_lines(spark, tables))
 
 
 def sales_amount_parse_mismatch(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines whose amount text the strict and the lenient rules read differently, from the
+    ``purchase_lines`` table in ``tables``."""
     return amount_parse_mismatch(_lines(spark, tables))
 
 
 def sales_duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Raw line texts held by two or more rows (blank lines ignored), from the ``purchase_lines``
+    table in ``tables``."""
     return duplicate_lines(_lines(spark, tables))
 
 
 def sales_dedup_category_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Strict revenue per category counting each distinct kept line text once. Lines are parsed
+    and filtered before the de-duplication shuffle; category and amount depend on the text
+    only, so grouping on all three stays a hash aggregate and copies collapse map-side, from
+    the ``purchase_lines`` table in ``tables``."""
     return dedup_category_totals(_lines(spark, tables))
 
 
 def sales_late_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Lines whose sale date lies more than ``allowance_days`` before the day they landed, from
+    the ``purchase_lines`` table in ``tables``."""
     return late_lines(_lines(spark, tables))
 
 
 def sales_landing_file_stats(spark: SparkSession, tables: str) -> DataFrame:
+    """Per landing file: lines, blank lines, strictly kept lines and late lines, from the
+    ``purchase_lines`` table in ``tables``."""
     return landing_file_stats(_lines(spark, tables))

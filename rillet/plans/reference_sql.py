@@ -10,6 +10,7 @@ SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
 def reference_queries() -> dict[str, str]:
+    """Reference SQL statements keyed by the name of the function they state."""
     out = {}
     if os.path.isdir(SQL_DIR):
         for name in sorted(os.listdir(SQL_DIR)):

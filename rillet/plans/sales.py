@@ -55,6 +55,7 @@ def city_totals(purchases: DataFrame) -> DataFrame:
 
 
 def payment_totals(purchases: DataFrame) -> DataFrame:
+    """Sales count, revenue and mean ticket per payment method as written (NULL one group)."""
     return purchases.groupBy("payment").agg(
         F.count("*").alias("n_sales"), F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("avg_amount"))
@@ -69,6 +70,7 @@ def daily_revenue(purchases: DataFrame) -> DataFrame:
 
 
 def monthly_category(purchases: DataFrame) -> DataFrame:
+    """Sales count and revenue per calendar month (yyyy-MM) and category, dated rows only."""
     return (_nonnull(purchases, "sale_date")
             .withColumn("month", F.date_format("sale_date", "yyyy-MM"))
             .groupBy("month", "category")
@@ -121,6 +123,7 @@ def city_category_rollup(purchases: DataFrame) -> DataFrame:
 
 
 def payment_mix_by_city(purchases: DataFrame) -> DataFrame:
+    """Count and share of each payment method within each city (NULL city or payment left out)."""
     counts = _nonnull(purchases, "city", "payment").groupBy("city", "payment").agg(
         F.count("*").alias("n_sales"))
     city_rows = F.sum("n_sales").over(Window.partitionBy("city"))
@@ -128,6 +131,7 @@ def payment_mix_by_city(purchases: DataFrame) -> DataFrame:
 
 
 def refunds_by_category(purchases: DataFrame) -> DataFrame:
+    """Refund count, refund total and refund rate per category, over rows with an amount."""
     refund = F.col("amount") < 0
     return (_nonnull(purchases, "amount").groupBy("category")
             .agg(F.count(F.when(refund, F.lit(1))).alias("n_refunds"),
@@ -140,6 +144,7 @@ def refunds_by_category(purchases: DataFrame) -> DataFrame:
 # --- rankings -------------------------------------------------------------------------------
 
 def top_cities(purchases: DataFrame, k: int = 10) -> DataFrame:
+    """The k cities with the largest revenue, numbered 1..k (ties by city)."""
     per_city = _nonnull(purchases, "city", "amount").groupBy("city").agg(
         F.sum("amount").alias("revenue"), F.count("*").alias("n_sales"))
     order = [F.col("revenue").desc_nulls_last(), F.col("city").asc()]
@@ -148,6 +153,7 @@ def top_cities(purchases: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_cities_per_category(purchases: DataFrame, n: int = 3) -> DataFrame:
+    """The n cities with the largest revenue in each category, numbered 1..n."""
     pairs = _nonnull(purchases, "category", "city", "amount").groupBy("category", "city").agg(
         F.sum("amount").alias("revenue"))
     top = top_n_per_group(pairs, ["category"], [F.col("revenue").desc(), F.col("city").asc()], n)
@@ -187,6 +193,7 @@ def _category_days(purchases: DataFrame) -> DataFrame:
 
 
 def daily_running_total(purchases: DataFrame) -> DataFrame:
+    """Revenue per category and day with its year-to-date running total."""
     days = _category_days(purchases)
     w = (Window.partitionBy("category").orderBy("sale_date")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -195,6 +202,7 @@ def daily_running_total(purchases: DataFrame) -> DataFrame:
 
 
 def day_over_day_change(purchases: DataFrame) -> DataFrame:
+    """Revenue per category and day next to the same category's revenue on the day before."""
     days = _category_days(purchases)
     w = Window.partitionBy("category").orderBy("sale_date")
     prev = F.when(F.date_diff("sale_date", F.lag("sale_date").over(w)) == 1,
@@ -204,6 +212,7 @@ def day_over_day_change(purchases: DataFrame) -> DataFrame:
 
 
 def rolling_7day_revenue(purchases: DataFrame, days: int = 7) -> DataFrame:
+    """Revenue and sale count per city over the seven calendar days ending on each sale day."""
     per_day = (_nonnull(purchases, "sale_date", "city", "amount").groupBy("city", "sale_date")
                .agg(F.sum("amount").alias("s"), F.count("*").alias("c")))
     w = (Window.partitionBy("city").orderBy(F.unix_date("sale_date"))
@@ -215,6 +224,7 @@ def rolling_7day_revenue(purchases: DataFrame, days: int = 7) -> DataFrame:
 # --- distributions --------------------------------------------------------------------------
 
 def amount_stats_by_category(purchases: DataFrame) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of amounts per category."""
     return purchases.groupBy("category").agg(
         F.count("amount").alias("n"), F.avg("amount").alias("mean_amount"),
         F.stddev_samp("amount").alias("stddev_amount"), F.min("amount").alias("min_amount"),
@@ -222,11 +232,13 @@ def amount_stats_by_category(purchases: DataFrame) -> DataFrame:
 
 
 def amount_median_by_category(purchases: DataFrame) -> DataFrame:
+    """Exact median and 90th percentile of amounts per category (linear interpolation)."""
     return exact_quantiles(purchases, ["category"], "amount",
                            {"median_amount": 0.5, "p90_amount": 0.9})
 
 
 def amount_quantiles_approx(purchases: DataFrame) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of amounts per category."""
     return approx_quantiles(purchases, ["category"], "amount",
                             {"p50_amount": 0.5, "p90_amount": 0.9, "p99_amount": 0.99})
 
@@ -245,6 +257,7 @@ def amount_outliers(purchases: DataFrame, z_limit: float = 3.0) -> DataFrame:
 
 
 def distinct_cities_by_category(purchases: DataFrame) -> DataFrame:
+    """Exact number of distinct cities (as written) selling each category."""
     return purchases.groupBy("category").agg(F.count_distinct("city").alias("n_cities"))
 
 
@@ -273,10 +286,12 @@ def heavy_hitter_cities(purchases: DataFrame, support: float = 0.01) -> DataFram
 # --- catalogue cleaning ---------------------------------------------------------------------
 
 def category_variants(purchases: DataFrame) -> DataFrame:
+    """Category spellings that differ only in case or surrounding blanks, with their row counts."""
     return spelling_variants(purchases, "category", name_key("category"), "category_key")
 
 
 def city_name_variants(purchases: DataFrame) -> DataFrame:
+    """City spellings that differ only in case, blanks or Unicode composition, with row counts."""
     return spelling_variants(purchases, "city", name_key("city", compose=True), "city_key")
 
 
@@ -287,108 +302,171 @@ def _purchases(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per category as written (NULL one group), rounded half away from zero to cents;
+    largest first, NULL totals last, ties by category, from the ``purchases`` table in
+    ``tables``."""
     return category_totals(_purchases(spark, tables))
 
 
 def sales_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales and revenue per city, merging spellings that differ only in case, surrounding blanks
+    or Unicode composition. Rows are first reduced per raw spelling, so the key (NFC, trim,
+    lower) is computed once per distinct spelling rather than once per row, from the
+    ``purchases`` table in ``tables``."""
     return city_totals(_purchases(spark, tables))
 
 
 def sales_by_payment(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales count, revenue and mean ticket per payment method as written (NULL one group), from
+    the ``purchases`` table in ``tables``."""
     return payment_totals(_purchases(spark, tables))
 
 
 def sales_daily_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales, revenue (refunds included) and refunds per day with a known date, from the
+    ``purchases`` table in ``tables``."""
     return daily_revenue(_purchases(spark, tables))
 
 
 def sales_monthly_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales count and revenue per calendar month (yyyy-MM) and category, dated rows only, from
+    the ``purchases`` table in ``tables``."""
     return monthly_category(_purchases(spark, tables))
 
 
 def sales_hourly_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales and revenue per hour of day; times that are not H:mm / HH:mm are left out, from the
+    ``purchases`` table in ``tables``."""
     return hourly_profile(_purchases(spark, tables))
 
 
 def sales_weekday_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """Per ISO weekday (1 = Monday .. 7 = Sunday), from the ``purchases`` table in ``tables``."""
     return weekday_profile(_purchases(spark, tables))
 
 
 def sales_top_cities_per_category(spark: SparkSession, tables: str) -> DataFrame:
+    """The n cities with the largest revenue in each category, numbered 1..n, from the
+    ``purchases`` table in ``tables``."""
     return top_cities_per_category(_purchases(spark, tables))
 
 
 def sales_category_share(spark: SparkSession, tables: str) -> DataFrame:
+    """Each category's revenue over the table-wide revenue. The table total is a scalar subquery:
+    computed once and inlined, with no join and no single-partition window, from the
+    ``purchases`` table in ``tables``."""
     return category_share(_purchases(spark, tables))
 
 
 def sales_city_category_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """City x category revenue with city subtotals and a grand total. The rollup runs on rows
+    already reduced to one per (city, category), so its three-fold expansion touches aggregated
+    rows only, from the ``purchases`` table in ``tables``."""
     return city_category_rollup(_purchases(spark, tables))
 
 
 def sales_category_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Category spellings that differ only in case or surrounding blanks, with their row counts,
+    from the ``purchases`` table in ``tables``."""
     return category_variants(_purchases(spark, tables))
 
 
 def sales_city_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """City spellings that differ only in case, blanks or Unicode composition, with row counts,
+    from the ``purchases`` table in ``tables``."""
     return city_name_variants(_purchases(spark, tables))
 
 
 def sales_city_pareto(spark: SparkSession, tables: str) -> DataFrame:
+    """The smallest set of top-revenue cities reaching ``share`` of all revenue. Cities are ranked
+    with a distributed running total (range partitions plus per-partition offsets), from the
+    ``purchases`` table in ``tables``."""
     return city_pareto(_purchases(spark, tables))
 
 
 def sales_payment_mix_by_city(spark: SparkSession, tables: str) -> DataFrame:
+    """Count and share of each payment method within each city (NULL city or payment left out),
+    from the ``purchases`` table in ``tables``."""
     return payment_mix_by_city(_purchases(spark, tables))
 
 
 def sales_refunds_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Refund count, refund total and refund rate per category, over rows with an amount, from the
+    ``purchases`` table in ``tables``."""
     return refunds_by_category(_purchases(spark, tables))
 
 
 def sales_daily_running_total(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per category and day with its year-to-date running total, from the ``purchases``
+    table in ``tables``."""
     return daily_running_total(_purchases(spark, tables))
 
 
 def sales_day_over_day_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per category and day next to the same category's revenue on the day before, from
+    the ``purchases`` table in ``tables``."""
     return day_over_day_change(_purchases(spark, tables))
 
 
 def sales_rolling_7day_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue and sale count per city over the seven calendar days ending on each sale day, from
+    the ``purchases`` table in ``tables``."""
     return rolling_7day_revenue(_purchases(spark, tables))
 
 
 def sales_amount_stats_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Count, mean, sample standard deviation, minimum and maximum of amounts per category, from
+    the ``purchases`` table in ``tables``."""
     return amount_stats_by_category(_purchases(spark, tables))
 
 
 def sales_amount_median_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact median and 90th percentile of amounts per category (linear interpolation), from the
+    ``purchases`` table in ``tables``."""
     return amount_median_by_category(_purchases(spark, tables))
 
 
 def sales_amount_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentiles of amounts per category, from the ``purchases``
+    table in ``tables``."""
     return amount_quantiles_approx(_purchases(spark, tables))
 
 
 def sales_distinct_cities_by_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact number of distinct cities (as written) selling each category, from the ``purchases``
+    table in ``tables``."""
     return distinct_cities_by_category(_purchases(spark, tables))
 
 
 def sales_distinct_cities_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct cities per day from HyperLogLog sketches (Apache DataSketches), from the
+    ``purchases`` table in ``tables``."""
     return distinct_cities_approx(_purchases(spark, tables))
 
 
 def sales_top_cities(spark: SparkSession, tables: str) -> DataFrame:
+    """The k cities with the largest revenue, numbered 1..k (ties by city), from the ``purchases``
+    table in ``tables``."""
     return top_cities(_purchases(spark, tables))
 
 
 def sales_heavy_hitter_cities_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Cities holding at least ``support`` of all rows. Counting per city is a map-side combined
+    aggregate whose output is one row per city, so it is cheap at any scale; the counts
+    returned are exact, well inside the allowed error, from the ``purchases`` table in
+    ``tables``."""
     return heavy_hitter_cities(_purchases(spark, tables))
 
 
 def sales_city_day_peak(spark: SparkSession, tables: str) -> DataFrame:
+    """Each city's best day (earliest on ties), found with an argmax aggregate over the city's
+    daily totals - no window, no sort of a city's rows, from the ``purchases`` table in
+    ``tables``."""
     return city_day_peak(_purchases(spark, tables))
 
 
 def sales_amount_outliers(spark: SparkSession, tables: str) -> DataFrame:
+    """Sales more than ``z_limit`` population standard deviations from their category mean.
+    Category statistics are computed in one aggregate and joined back as a sized lookup, from
+    the ``purchases`` table in ``tables``."""
     return amount_outliers(_purchases(spark, tables))

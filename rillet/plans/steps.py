@@ -145,14 +145,17 @@ def threshold_rows(spark: SparkSession, tables: str) -> DataFrame:
 # --- aggregates -----------------------------------------------------------------------------
 
 def revenue_per_category(spark: SparkSession, tables: str) -> DataFrame:
+    """Revenue per category (sum of amounts)."""
     return summarize(_purchases(spark, tables), ["category"], sums={"revenue": "amount"})
 
 
 def mean_consumption_per_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean total consumption per country."""
     return summarize(_water(spark, tables), ["country"], means={"mean_consumption": "total_consumption"})
 
 
 def years_per_country(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of rows carrying a year per country."""
     return summarize(_water(spark, tables), ["country"], counts={"n_years": "year"})
 
 
@@ -164,32 +167,39 @@ def yearly_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sales_per_payment(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of sales per payment method."""
     return frequency(_purchases(spark, tables), ["payment"], "n_sales")
 
 
 def purchases_row_count(spark: SparkSession, tables: str) -> DataFrame:
+    """Number of rows of the typed sales table."""
     return row_count(_purchases(spark, tables))
 
 
 def water_table_shape(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows, columns and column names of the water panel."""
     return dataset_shape(_water(spark, tables))
 
 
 # --- orderings ------------------------------------------------------------------------------
 
 def categories_by_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    """Categories ordered by revenue, largest first."""
     return rank_by(revenue_per_category(spark, tables), "revenue", ["category"])
 
 
 def years_in_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The yearly summary in year order."""
     return sort_by(yearly_summary(spark, tables), "year")
 
 
 def panel_in_country_year_order(spark: SparkSession, tables: str) -> DataFrame:
+    """The water panel ordered by country, then year."""
     return sort_by(_water(spark, tables), "country", "year")
 
 
 def top_countries_by_mean(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
+    """The k countries with the highest mean consumption."""
     return top_k(mean_consumption_per_country(spark, tables), "mean_consumption", k, ["country"])
 
 

@@ -55,6 +55,7 @@ def _finite(c: str) -> Column:
 
 def at_risk_condition(depletion_above: float = 3.0, agri_above: float = 50.0,
                       rainfall_below: float = 1000.0) -> Column:
+    """The at-risk test: depletion and agricultural share above, rainfall below their thresholds."""
     return threshold_condition({"groundwater_depletion": depletion_above, "agri_use": agri_above},
                                {"rainfall": rainfall_below})
 
@@ -71,6 +72,8 @@ def top_consumers(water: DataFrame, k: int = 10) -> DataFrame:
 
 
 def yearly_trend(water: DataFrame) -> DataFrame:
+    """Per year: summed consumption (2 places), mean per-capita use (1 place), rows with a
+    country."""
     per = water.groupBy("year").agg(
         round_half_up(F.sum("total_consumption"), 2).alias("total_consumption"),
         round_half_up(F.avg("per_capita"), 1).alias("avg_per_capita"),
@@ -89,16 +92,19 @@ def at_risk(water: DataFrame, depletion_above: float = 3.0, agri_above: float =
 
 
 def risk_by_country(risk: DataFrame) -> DataFrame:
+    """At-risk records per country, most first."""
     return rank_by(frequency(risk, ["country"], "n_records"), "n_records", ["country"])
 
 
 def risk_by_year(risk: DataFrame) -> DataFrame:
+    """At-risk records per year, in year order."""
     return sort_by(frequency(risk, ["year"], "n_records"), "year")
 
 
 # --- duplicates, revisions and validation ---------------------------------------------------
 
 def exact_duplicates(water: DataFrame) -> DataFrame:
+    """Full panel rows occurring more than once, with their number of copies."""
     return repeated_rows(water.select(*WATER_COLUMNS), list(WATER_COLUMNS))
 
 
@@ -138,6 +144,7 @@ def invalid_values(water: DataFrame) -> DataFrame:
 
 
 def share_anomalies(water: DataFrame, tolerance: float = 1.0) -> DataFrame:
+    """Rows whose three use shares do not add up to 100 within ``tolerance`` points."""
     rows = water.where(_finite("agri_use") & _finite("industrial_use") & _finite("household_use"))
     total = F.col("agri_use") + F.col("industrial_use") + F.col("household_use")
     return (rows.withColumn("share_sum", total)
@@ -146,12 +153,14 @@ def share_anomalies(water: DataFrame, tolerance: float = 1.0) -> DataFrame:
 
 
 def country_name_variants(water: DataFrame) -> DataFrame:
+    """Country spellings that differ only in case or surrounding blanks, with row counts."""
     return spelling_variants(water, "country", name_key("country"), "country_key")
 
 
 # --- per-country series ---------------------------------------------------------------------
 
 def country_yoy_change(water: DataFrame) -> DataFrame:
+    """Mean consumption per country and year next to the previous year's, with the change."""
     per = (_nonnull(water, "country", "year").groupBy("country", "year")
            .agg(F.avg("total_consumption").alias("consumption")))
     w = Window.partitionBy("country").orderBy("year")
@@ -163,6 +172,7 @@ def country_yoy_change(water: DataFrame) -> DataFrame:
 
 
 def rolling_3yr_avg(water: DataFrame, years: int = 3) -> DataFrame:
+    """Mean per-capita use per country over each year and the two before it."""
     per = (_nonnull(water, "country", "year", "per_capita").groupBy("country", "year")
            .agg(F.sum("per_capita").alias("_s"), F.count("*").alias("_c")))
     w = Window.partitionBy("country").orderBy("year").rangeBetween(-(years - 1), 0)
@@ -176,12 +186,14 @@ def _yearly_peak(water: DataFrame) -> DataFrame:
 
 
 def country_rank_per_year(water: DataFrame) -> DataFrame:
+    """Each country's rank by its largest consumption within each year (ties share a rank)."""
     per = _yearly_peak(water)
     rank = F.rank().over(Window.partitionBy("year").orderBy(F.col("consumption").desc()))
     return per.withColumn("rank", rank.cast("int"))
 
 
 def top3_per_year(water: DataFrame, n: int = 3) -> DataFrame:
+    """The three countries with the largest consumption in each year."""
     top = top_n_per_group(_yearly_peak(water), ["year"],
                           [F.col("consumption").desc(), F.col("country").asc()], n, "position")
     return top.select("year", F.col("position").cast("int"), "country", "consumption")
@@ -193,6 +205,7 @@ def _risk_years(water: DataFrame) -> DataFrame:
 
 
 def risk_first_year(water: DataFrame) -> DataFrame:
+    """First and latest at-risk year of each country."""
     return (_risk_years(water).groupBy("country")
             .agg(F.min("year").alias("first_risk_year"), F.max("year").alias("last_risk_year")))
 
@@ -211,6 +224,8 @@ def risk_streaks(water: DataFrame) -> DataFrame:
 
 
 def depletion_trend(water: DataFrame) -> DataFrame:
+    """Least-squares slope of groundwater depletion per year and its fitted 2000 value, per
+    country."""
     pts = _nonnull(water, "country", "year").where(_finite("groundwater_depletion"))
     fit = least_squares(pts, ["country"], "year", "groundwater_depletion", center=2000)
     return fit.where(F.col("n_x") >= 2).select(
@@ -218,6 +233,7 @@ def depletion_trend(water: DataFrame) -> DataFrame:
 
 
 def consumption_forecast(water: DataFrame, target_year: int = 2025, min_years: int = 3) -> DataFrame:
+    """Straight-line forecast of each country's consumption for ``target_year``."""
     pts = _nonnull(water, "country", "year", "total_consumption")
     fit = least_squares(pts, ["country"], "year", "total_consumption", center=2000)
     forecast = F.col("level") + F.col("slope") * F.lit(float(target_year - 2000))
@@ -264,22 +280,26 @@ def year_coverage(water: DataFrame, first: int = 2000, last: int = 2024) -> Data
 # --- distributions --------------------------------------------------------------------------
 
 def per_capita_median_by_year(water: DataFrame) -> DataFrame:
+    """Exact median per-capita use per year, with the number of values."""
     return exact_quantiles(_nonnull(water, "year"), ["year"], "per_capita",
                            {"median_per_capita": 0.5}, count_col="n")
 
 
 def per_capita_quantiles_approx(water: DataFrame) -> DataFrame:
+    """Approximate quartiles of per-capita use per year."""
     return approx_quantiles(_nonnull(water, "year"), ["year"], "per_capita",
                             {"q25": 0.25, "q50": 0.5, "q75": 0.75})
 
 
 def rainfall_bands(water: DataFrame, width: float = 250.0) -> DataFrame:
+    """Rows per year and rainfall band of ``width`` millimetres."""
     rows = _nonnull(water, "year").where(_finite("rainfall") & (F.col("rainfall") >= 0))
     band = (F.floor(F.col("rainfall") / width) * width).cast("double")
     return rows.groupBy("year", band.alias("band_start")).agg(F.count("*").alias("n_rows"))
 
 
 def agri_depletion_correlation(water: DataFrame) -> DataFrame:
+    """Pearson correlation of agricultural share and depletion per year."""
     pairs = _nonnull(water, "year").where(_finite("agri_use") & _finite("groundwater_depletion"))
     out = pairs.groupBy("year").agg(
         F.count("*").alias("n_pairs"), F.corr("agri_use", "groundwater_depletion").alias("_r"),
@@ -289,6 +309,7 @@ def agri_depletion_correlation(water: DataFrame) -> DataFrame:
 
 
 def sector_volumes(water: DataFrame) -> DataFrame:
+    """Water volume used by agriculture, industry and households per year."""
     rows = _nonnull(water, "year").where(
         _finite("total_consumption") & _finite("agri_use") & _finite("industrial_use") & _finite("household_use"))
     def vol(share: str) -> Column:
@@ -334,10 +355,12 @@ def threshold_sensitivity(water: DataFrame, depletion: tuple[float, ...] = DEPLE
 # --- raw CSV lines --------------------------------------------------------------------------
 
 def csv_typed(lines: DataFrame) -> DataFrame:
+    """Typed panel rows from raw CSV lines, keyed by source file and line number."""
     return water_records(lines, keep=("source_file", "line_no"))
 
 
 def csv_bad_lines(lines: DataFrame) -> DataFrame:
+    """Raw CSV lines breaking a rule, with the first rule broken."""
     cells = with_cells(lines.select("source_file", "line_no", "line"))
     return (cells.withColumn("reason", problem_of("line"))
             .where(F.col("reason").isNotNull())
@@ -345,6 +368,7 @@ def csv_bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def csv_shape(lines: DataFrame) -> DataFrame:
+    """Row count, column count and short column names of the raw CSV data."""
     return dataset_shape(water_records(lines))
 
 
@@ -365,34 +389,49 @@ def _csv_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def water_top_consumers(spark: SparkSession, tables: str) -> DataFrame:
+    """Countries (as written, NULL one group) by mean consumption rounded to 3 places, with the
+    number of rows carrying a year; top k, ties by country, from the ``water_usage`` table in
+    ``tables``."""
     return top_consumers(_water(spark, tables))
 
 
 def water_yearly_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per year: summed consumption (2 places), mean per-capita use (1 place), rows with a
+    country, from the ``water_usage`` table in ``tables``."""
     return yearly_trend(_water(spark, tables))
 
 
 def water_at_risk(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows under water stress (strict tests on raw values), measures rounded afterwards, from the
+    ``water_usage`` table in ``tables``."""
     return at_risk(_water(spark, tables))
 
 
 def water_risk_by_country(spark: SparkSession, tables: str) -> DataFrame:
+    """At-risk records per country, most first, from the ``water_usage`` table in ``tables``."""
     return risk_by_country(at_risk(_water(spark, tables)))
 
 
 def water_risk_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """At-risk records per year, in year order, from the ``water_usage`` table in ``tables``."""
     return risk_by_year(at_risk(_water(spark, tables)))
 
 
 def water_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Full panel rows occurring more than once, with their number of copies, from the
+    ``water_usage`` table in ``tables``."""
     return exact_duplicates(_water(spark, tables))
 
 
 def water_conflicting_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Country-years with at least two different full rows, from the ``water_usage`` table in
+    ``tables``."""
     return conflicting_records(_water(spark, tables))
 
 
 def water_panel_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per (country key, year); the measures all come from one source row (the smallest as
+    a tuple, so reruns agree), from the ``water_usage`` table in ``tables``."""
     return panel_dedup(_water(spark, tables))
 
 
@@ -402,78 +441,116 @@ def water_invalid_values(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def water_share_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows whose three use shares do not add up to 100 within ``tolerance`` points, from the
+    ``water_usage`` table in ``tables``."""
     return share_anomalies(_water(spark, tables))
 
 
 def water_country_name_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Country spellings that differ only in case or surrounding blanks, with row counts, from the
+    ``water_usage`` table in ``tables``."""
     return country_name_variants(_water(spark, tables))
 
 
 def water_country_yoy_change(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean consumption per country and year next to the previous year's, with the change, from
+    the ``water_usage`` table in ``tables``."""
     return country_yoy_change(_water(spark, tables))
 
 
 def water_rolling_3yr_avg(spark: SparkSession, tables: str) -> DataFrame:
+    """Mean per-capita use per country over each year and the two before it, from the
+    ``water_usage`` table in ``tables``."""
     return rolling_3yr_avg(_water(spark, tables))
 
 
 def water_country_rank_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Each country's rank by its largest consumption within each year (ties share a rank), from
+    the ``water_usage`` table in ``tables``."""
     return country_rank_per_year(_water(spark, tables))
 
 
 def water_top3_per_year(spark: SparkSession, tables: str) -> DataFrame:
+    """The three countries with the largest consumption in each year, from the ``water_usage``
+    table in ``tables``."""
     return top3_per_year(_water(spark, tables))
 
 
 def water_risk_first_year(spark: SparkSession, tables: str) -> DataFrame:
+    """First and latest at-risk year of each country, from the ``water_usage`` table in
+    ``tables``."""
     return risk_first_year(_water(spark, tables))
 
 
 def water_risk_streaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Longest run of consecutive at-risk years (gaps-and-islands over distinct years), from the
+    ``water_usage`` table in ``tables``."""
     return risk_streaks(_water(spark, tables))
 
 
 def water_depletion_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Least-squares slope of groundwater depletion per year and its fitted 2000 value, per
+    country, from the ``water_usage`` table in ``tables``."""
     return depletion_trend(_water(spark, tables))
 
 
 def water_consumption_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """Straight-line forecast of each country's consumption for ``target_year``, from the
+    ``water_usage`` table in ``tables``."""
     return consumption_forecast(_water(spark, tables))
 
 
 def water_missing_consumption_fill(spark: SparkSession, tables: str) -> DataFrame:
+    """Every year between a country's first and last year; gaps are filled by linear interpolation
+    between the nearest reported years, from the ``water_usage`` table in ``tables``."""
     return missing_consumption_fill(_water(spark, tables))
 
 
 def water_year_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """Covered, missing and out-of-range years per country (distinct years are bounded), from the
+    ``water_usage`` table in ``tables``."""
     return year_coverage(_water(spark, tables))
 
 
 def water_per_capita_median_by_year(spark: SparkSession, tables: str) -> DataFrame:
+    """Exact median per-capita use per year, with the number of values, from the ``water_usage``
+    table in ``tables``."""
     return per_capita_median_by_year(_water(spark, tables))
 
 
 def water_per_capita_quantiles_approx(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate quartiles of per-capita use per year, from the ``water_usage`` table in
+    ``tables``."""
     return per_capita_quantiles_approx(_water(spark, tables))
 
 
 def water_rainfall_bands(spark: SparkSession, tables: str) -> DataFrame:
+    """Rows per year and rainfall band of ``width`` millimetres, from the ``water_usage`` table in
+    ``tables``."""
     return rainfall_bands(_water(spark, tables))
 
 
 def water_agri_depletion_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Pearson correlation of agricultural share and depletion per year, from the ``water_usage``
+    table in ``tables``."""
     return agri_depletion_correlation(_water(spark, tables))
 
 
 def water_sector_volumes(spark: SparkSession, tables: str) -> DataFrame:
+    """Water volume used by agriculture, industry and households per year, from the
+    ``water_usage`` table in ``tables``."""
     return sector_volumes(_water(spark, tables))
 
 
 def water_threshold_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
+    """At-risk counts over a grid of thresholds in one scan, from the ``water_usage`` table in
+    ``tables``."""
     return threshold_sensitivity(_water(spark, tables))
 
 
 def water_csv_typed(spark: SparkSession, tables: str) -> DataFrame:
+    """Typed panel rows from raw CSV lines, keyed by source file and line number, from the
+    ``purchase_lines`` table in ``tables``."""
     return csv_typed(_csv_lines(spark, tables))
 
 
@@ -483,4 +560,6 @@ def water_csv_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def water_dataset_shape(spark: SparkSession, tables: str) -> DataFrame:
+    """Row count, column count and short column names of the raw CSV data, from the
+    ``purchase_lines`` table in ``tables``."""
     return csv_shape(_csv_lines(spark, tables))
