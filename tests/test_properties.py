@@ -62,3 +62,36 @@ def test_risk_distributions_add_up_to_the_risk_records(spark, rows):
                    and (math.isnan(r[8]) or r[8] > 3.0) and (math.isnan(r[4]) or r[4] > 50.0)
                    and not math.isnan(r[7]) and r[7] < 1000.0)
     assert n == expected
+
+
+cell_text = st.text(alphabet='ab ,"1.', max_size=6)
+csv_lines = st.lists(st.one_of(cell_text, cell_text.map(lambda t: '"' + t.replace('"', "") + '"')),
+                     min_size=1, max_size=6).map(",".join)
+
+
+@settings(max_examples=40, deadline=None)
+@given(st.lists(csv_lines, min_size=1, max_size=20))
+def test_csv_cells_match_a_plain_splitter(spark, lines):
+    from rillet.functions import split_csv_cells
+
+    def plain(line):
+        cells, cur, i = [], "", 0
+        while True:
+            if line.startswith('"', i):
+                end = line.find('"', i + 1)
+                if end != -1 and (end + 1 == len(line) or line[end + 1] == ","):
+                    cells.append(line[i:end + 1])
+                    i = end + 2
+                    if end + 1 == len(line):
+                        return cells
+                    continue
+            nxt = line.find(",", i)
+            if nxt == -1:
+                cells.append(line[i:])
+                return cells
+            cells.append(line[i:nxt])
+            i = nxt + 1
+
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = [r.c for r in df.select(split_csv_cells("line").alias("c")).collect()]
+    assert got == [plain(x) for x in lines]
