@@ -20,6 +20,7 @@ from rillet.llm.wordhash import slices, text_bytes
 from rillet.session import reliable_checkpoint
 
 BUCKETS = 4096  # hashed trigrams
+REPETITION_WEIGHT = 16
 SLICE_BYTES = 2 << 20
 
 
@@ -60,8 +61,10 @@ def trigram_frequencies(column: pa.Array) -> np.ndarray:
     row = np.repeat(np.arange(n), np.diff(offsets))
     inside = row[:-2] == row[2:]
     counts = np.bincount(row[:-2][inside] * BUCKETS + bucket[inside], minlength=n * BUCKETS).reshape(n, BUCKETS)
-    share = counts / np.maximum(counts.sum(1, keepdims=True), 1)
-    return np.sqrt(np.hstack([share, 4 * (share * share).sum(1, keepdims=True)])).astype(np.float32)
+    total = np.maximum(counts.sum(1, keepdims=True), 1)
+    # The chance that two trigrams of a text are equal; it does not depend on its length.
+    repeated = (counts * (counts - 1)).sum(1, keepdims=True) / np.maximum(total * (total - 1), 1)
+    return np.sqrt(np.hstack([counts / total, REPETITION_WEIGHT * repeated])).astype(np.float32)
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, max_labelled: int = 4000, rank: int = 48,

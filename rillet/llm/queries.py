@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, line_dedup, phrase_index, quality, token_wavelet
+from rillet.llm import exact_dedup, line_dedup, near_dedup, phrase_index, quality, token_wavelet
 from rillet.llm.tables import table
 from rillet.session import run_dir
 
@@ -52,3 +52,8 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     scored = quality.score(docs, quality.fit(docs, labels, "quality"))
     return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
                          (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose three-word shingles agree to 85 percent or more."""
+    return near_dedup.near_duplicates(table(spark, tables, "documents"), shingle_size=3, percent=85)
