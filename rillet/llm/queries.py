@@ -7,16 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, line_dedup, near_dedup, phrase_index, quality, token_wavelet
+from rillet.llm import (exact_dedup, line_dedup, near_dedup, phrase_index, quality, segmentation, token_wavelet,
+                        toxicity, wordpiece_lengths)
 from rillet.llm.tables import table
 from rillet.session import run_dir
 
 
+def vocabulary(name: str) -> str:
+    """A file of the folder of public tokenizers."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def stored_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Tokenise all documents into wavelet shards and list what the shards hold."""
     path = run_dir(spark, "tokens")
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    token_wavelet.write_token_shards(table(spark, tables, "documents"), path, vocabulary, end_id=1)
+    token_wavelet.write_token_shards(table(spark, tables, "documents"), path, vocabulary("word_bpe_49k.json"), end_id=1)
     return token_wavelet.document_tokens(spark.read.parquet(path))
 
 
@@ -57,3 +62,20 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree to 85 percent or more."""
     return near_dedup.near_duplicates(table(spark, tables, "documents"), shingle_size=3, percent=85)
+
+
+def text_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How severe the toxic language of every document is, from 0 (none) to 2."""
+    docs, labels = table(spark, tables, "documents"), table(spark, tables, "labels")
+    model = toxicity.fit(docs, toxicity.marker_grades(docs, labels.where(~held_out("doc_id"))))
+    return toxicity.severity(docs, model)
+
+
+def wordpiece_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Words and word-piece tokens of every document."""
+    return wordpiece_lengths.count_tokens(table(spark, tables, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document."""
+    return segmentation.sample_segmentations(table(spark, tables, "documents"), vocabulary("piece_bpe_32k.model"))
