@@ -8,12 +8,12 @@ labelled vector, block by block, and its nearest ones vote with their similarity
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.wordhash import slices, text_bytes
@@ -109,17 +109,14 @@ def _leading_vectors(x: np.ndarray, rank: int) -> np.ndarray:
     return (basis @ np.linalg.svd(x @ basis, full_matrices=False)[2].T)[:, :rank]
 
 
-def score(docs: DataFrame, model: NeighbourModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``score`` (0 to 1) of every row, NULL and empty texts included."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def scorer(spark: SparkSession, model: NeighbourModel) -> Callable[[Column], Column]:
+    """A column function that scores texts from 0 to 1, NULL and empty ones included."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in slices(batch, limit=SLICE_BYTES):
-                scores = shared.value.score(trigram_frequencies(piece.column("text")))
-                yield pa.RecordBatch.from_arrays([piece.column("id"), piece.column("version"), pa.array(scores, pa.float64())],
-                                                 ["id", "version", "score"])
+    @F.arrow_udf("double")
+    def score(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], ["text"])
+        parts = [shared.value.score(trigram_frequencies(x.column("text"))) for x in slices(batch, limit=SLICE_BYTES)]
+        return pa.array(np.concatenate(parts or [np.zeros(0)]), pa.float64())
 
-    kind = dict(docs.dtypes)[id_col]
-    return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-            .mapInArrow(run, f"id {kind}, version long, score double"))
+    return score

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (exact_dedup, line_dedup, near_dedup, phrase_index, quality, segmentation, token_wavelet,
-                        toxicity, wordpiece_lengths)
+from rillet.llm import (exact_dedup, line_dedup, near_dedup, phrase_index, quality, repeated_passages,
+                        segmentation, token_wavelet, toxicity, wordpiece_lengths)
 from rillet.llm.tables import table
 from rillet.session import run_dir
 
@@ -54,9 +54,9 @@ def text_quality(spark: SparkSession, tables: str) -> DataFrame:
     """A quality score for every document, learnt from the labels of four fifths of them."""
     docs = table(spark, tables, "documents")
     labels = table(spark, tables, "labels").where(~held_out("doc_id"))
-    scored = quality.score(docs, quality.fit(docs, labels, "quality"))
-    return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "score",
-                         (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"))
+    score = quality.scorer(spark, quality.fit(docs, labels, "quality"))
+    return docs.select("doc_id", held_out("doc_id").alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
@@ -79,3 +79,8 @@ def wordpiece_counts(spark: SparkSession, tables: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
     """Two distinct sampled segmentations of every document."""
     return segmentation.sample_segmentations(table(spark, tables, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of fifty or more words that documents share with each other."""
+    return repeated_passages.repeated_passages(table(spark, tables, "documents"))

@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.wordhash import slices, words_of
+from rillet.llm.wordhash import ASCII_LOWER, mix, slices, span_hashes, text_bytes, words_of
 from rillet.session import reliable_checkpoint
 
 BUCKETS = 1 << 20
+STEM_BYTES = 5
 #: Words end at white space and ASCII punctuation.
 SEPARATOR = np.ones(256, bool)
 SEPARATOR[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
@@ -28,10 +29,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def distinct_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and bucket of every distinct word of every text, sorted by row."""
+    """Row and bucket of every distinct word of every text and of every distinct word
+    beginning, which inflected forms and compounds share; sorted by row."""
     words = words_of(column, lower_ascii=True, separator=SEPARATOR)
     rows = np.repeat(np.arange(len(column)), np.diff(words.first))
-    pairs = np.unique(rows * BUCKETS + (words.hashes & np.uint64(BUCKETS - 1)).astype(np.int64))
+    long = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
+    raw = ASCII_LOWER[text_bytes(column)[0]]
+    stems = mix(span_hashes(raw, words.starts[long], words.starts[long] + STEM_BYTES))
+    hashes = np.concatenate([words.hashes, stems])
+    pairs = np.unique(np.concatenate([rows, rows[long]]) * BUCKETS + (hashes & np.uint64(BUCKETS - 1)).astype(np.int64))
     return pairs // BUCKETS, pairs % BUCKETS
 
 
@@ -46,7 +52,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_features: int, penalty: float = 3e-4,
-                steps: int = 300) -> tuple[np.ndarray, np.ndarray]:
+                steps: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds that maximise the penalised likelihood of the grades, found by
     gradient steps scaled per parameter. Thresholds stay ordered: gaps are exponentials."""
     n, top = len(grades), int(grades.max()) if len(grades) else 0
@@ -76,7 +82,7 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, n_fe
     return theta[:n_features], theta[n_features] + np.concatenate([[0], np.cumsum(gaps)])
 
 
-def fit(docs: DataFrame, grades: DataFrame, grade_col: str = "grade", max_labelled: int = 20_000, min_documents: int = 8,
+def fit(docs: DataFrame, grades: DataFrame, grade_col: str = "grade", max_labelled: int = 12_000, min_documents: int = 8,
         id_col: str = "doc_id", text_col: str = "text") -> OrdinalModel:
     """Learn from ``grades`` (id and a grade from 0 up) and the texts they belong to.
 
