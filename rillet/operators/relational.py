@@ -22,9 +22,12 @@ def threshold_condition(above: dict[str, float] | None = None,
                         below: dict[str, float] | None = None) -> Column:
     """Conjunction of strict ``>`` and ``<`` tests; NaN counts as larger than every number
     (Spark's ordering), so it passes ``>`` and fails ``<``. A NULL operand makes the result
-    NULL, which a filter treats as failing; the plain comparisons let Spark push the
-    filter into Parquet scans. Wrap in ``coalesce(.., False)`` for use as a value."""
-    tests = [F.col(c) > F.lit(x) for c, x in (above or {}).items()]
+    NULL, which a filter treats as failing. Wrap in ``coalesce(.., False)`` for use as a
+    value.
+
+    NaN is tested for by name because Parquet statistics may leave it out: a plain ``>``
+    pushed into the scan would skip row groups that hold NaN beside low values."""
+    tests = [(F.col(c) > F.lit(x)) | F.isnan(c) for c, x in (above or {}).items()]
     tests += [F.col(c) < F.lit(x) for c, x in (below or {}).items()]
     cond = None
     for t in tests:
@@ -34,5 +37,5 @@ def threshold_condition(above: dict[str, float] | None = None,
 
 def filter_thresholds(df: DataFrame, above: dict[str, float] | None = None,
                       below: dict[str, float] | None = None) -> DataFrame:
-    """Rows passing every threshold; the predicate is pushed down to Parquet scans."""
+    """Rows passing every threshold; the ``<`` tests are pushed down to Parquet scans."""
     return df.where(threshold_condition(above, below))

@@ -20,12 +20,13 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions import field, parse_decimal, parse_integer, round_cents, round_half_up, split_fields
-from rillet.operators import rank_by, rename_columns, row_count
+from rillet.functions import field, round_cents, round_half_up, split_fields
+from rillet.operators import rank_by, row_count
 from rillet.plans.water import at_risk, risk_by_country, risk_by_year, top_consumers, yearly_trend
 from rillet.session import reliable_checkpoint
 from rillet.sinks import write_csv, write_key_value, write_parquet
-from rillet.sources import WATER_COLUMNS, WATER_HEADER_NAMES, permissive_records, strict_records
+from rillet.sources import permissive_records, read_delimited, strict_records
+from rillet.sources.water_csv import by_file_header
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +63,18 @@ def run_permissive_sales(spark: SparkSession, source: str, target: str,
                          preview_rows: int = 5) -> PermissiveSalesRun:
     """Revenue per category from the export read as headerless tab-separated values.
 
-    Reports the number of records and the first ``preview_rows`` records (file order), then
-    writes the ranked totals as CSV with a header under ``target``, replacing older output.
+    Reports the number of records and the first ``preview_rows`` records (by file path, then
+    position in the file), writes the ranked totals as CSV with a header under ``target``,
+    replacing older output, and returns the stored file read back.
     The input is scanned once: the per-category aggregate also counts records, and it is
     pinned in the shared checkpoint folder before both the count and the write read it.
     """
-    records = permissive_records(_read_text(spark, source), line="value")
-    head = records.limit(preview_rows).collect()
+    lines = _read_text(spark, source).select(
+        "value", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"))
+    place = ("_file", "_block", "_row")
+    records = permissive_records(lines, line="value", keep=place)
+    head = records.orderBy(*place).drop(*place).limit(preview_rows).collect()
     per_category = reliable_checkpoint(records.groupBy("category").agg(
         round_half_up(F.sum("amount"), 2).alias("total_sales"), F.count("*").alias("_n")))
     n = per_category.agg(F.sum("_n")).first()[0] or 0
@@ -77,26 +83,14 @@ def run_permissive_sales(spark: SparkSession, source: str, target: str,
         log.info("record: %s", row)
     ranked = rank_by(per_category.select("category", "total_sales"), "total_sales", ["category"])
     write_csv(ranked, target, header=True)
-    return PermissiveSalesRun(n, head, ranked)
+    stored = read_delimited(spark, target, header=True, schema=ranked.schema)
+    return PermissiveSalesRun(n, head, rank_by(stored, "total_sales", ["category"]))
 
 
 def read_water_csv(spark: SparkSession, source: str) -> DataFrame:
-    """Headered water CSV files bound by header name: the long headers are renamed to short
-    names, then year becomes an int and the measures doubles (unreadable cells NULL).
-    Columns the files do not have come out NULL; extra columns are dropped."""
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("recursiveFileLookup", True).csv(source))
-    named = rename_columns(raw, WATER_HEADER_NAMES)
-    cols = []
-    for c in WATER_COLUMNS:
-        src = F.col(c) if c in named.columns else F.lit(None).cast("string")
-        if c == "country":
-            cols.append(src.alias(c))
-        elif c == "year":
-            cols.append(parse_integer(src).alias(c))
-        else:
-            cols.append(parse_decimal(src).alias(c))
-    return named.select(*cols)
+    """Every data line of the water CSV files under ``source``, bound by each file's own
+    header: short column names, year an int, measures doubles (unreadable cells NULL)."""
+    return by_file_header(_read_text(spark, source).select("_metadata.file_path", "value"), "value", "file_path")
 
 
 @dataclass

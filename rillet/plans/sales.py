@@ -100,13 +100,13 @@ def weekday_profile(purchases: DataFrame) -> DataFrame:
 
 
 def category_share(purchases: DataFrame) -> DataFrame:
-    """Each category's revenue over the table-wide revenue. The table total is a scalar
-    subquery: computed once and inlined, with no join and no single-partition window."""
+    """Each category's revenue over the table-wide revenue (NULL where that is zero). The
+    table total is a scalar subquery, with no join and no single-partition window."""
     total = purchases.agg(F.sum("amount")).scalar()
     return (purchases.groupBy("category")
             .agg(F.sum("amount").alias("revenue"), F.count("amount").alias("_n"))
             .where(F.col("_n") > 0)
-            .select("category", "revenue", (F.col("revenue") / total).alias("share")))
+            .select("category", "revenue", F.try_divide("revenue", total).alias("share")))
 
 
 def city_category_rollup(purchases: DataFrame) -> DataFrame:
@@ -117,9 +117,13 @@ def city_category_rollup(purchases: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.sum("amount").alias("s"))
     level = (F.when(F.grouping_id() == 0, F.lit("city_category"))
              .when(F.grouping_id() == 1, F.lit("city")).otherwise(F.lit("all")))
-    return (pairs.rollup("city", "category")
-            .agg(level.alias("level"), F.sum("n").alias("n_sales"), F.sum("s").alias("revenue"))
-            .select("level", "city", "category", "n_sales", "revenue"))
+    levels = (pairs.rollup("city", "category")
+              .agg(level.alias("level"), F.sum("n").alias("n_sales"), F.sum("s").alias("revenue"))
+              .where("level != 'all'").select("level", "city", "category", "n_sales", "revenue"))
+    # A global aggregate has a row even where there are no sales.
+    name = F.lit(None).cast("string")
+    total = pairs.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_sales"), F.sum("s").alias("revenue"))
+    return levels.union(total.select(F.lit("all"), name, name, "n_sales", "revenue"))
 
 
 def payment_mix_by_city(purchases: DataFrame) -> DataFrame:
@@ -169,8 +173,8 @@ def city_pareto(purchases: DataFrame, share: float = 0.8) -> DataFrame:
     order = [F.col("revenue").desc(), F.col("city").asc()]
     ranked = running_total(per_city, order, "revenue", "_cum", before_col="_before",
                            position_col="rank")
-    return (ranked.where((F.col("_before") / total < share) | (F.col("rank") == 1))
-            .select("rank", "city", "revenue", (F.col("_cum") / total).alias("cum_share")))
+    return (ranked.where((F.try_divide("_before", total) < share) | (F.col("rank") == 1))
+            .select("rank", "city", "revenue", F.try_divide("_cum", total).alias("cum_share")))
 
 
 def city_day_peak(purchases: DataFrame) -> DataFrame:
@@ -269,7 +273,8 @@ def distinct_cities_approx(purchases: DataFrame, lg_config_k: int = 14) -> DataF
     exact coupon lists, so days with few cities are counted exactly; large sets have a
     relative standard error of about 1.04 / sqrt(2^k) (0.8 % at k = 14).
     """
-    sketch = F.hll_sketch_agg("city", lg_config_k)
+    # Sketches skip empty strings; a constant first character makes them count.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "city"), lg_config_k)
     return (_nonnull(purchases, "sale_date").groupBy("sale_date")
             .agg(F.hll_sketch_estimate(sketch).alias("approx_cities")))
 

@@ -43,11 +43,11 @@ from rillet.plans.export_lines import strict_totals
 from rillet.plans.water import RISK_ABOVE, RISK_BELOW, at_risk
 from rillet.session import run_dir
 from rillet.sinks import write_csv, write_key_value, write_parquet
-from rillet.sources import load_table, read_parquet, spread
+from rillet.sources import load_table, read_parquet
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(load_table(spark, tables, "purchase_lines")).select("line_id", F.col("line").alias("value"))
+    return load_table(spark, tables, "purchase_lines").select("line_id", F.col("line").alias("value"))
 
 
 def _purchases(spark: SparkSession, tables: str) -> DataFrame:
@@ -111,7 +111,7 @@ def lenient_amounts(spark: SparkSession, tables: str) -> DataFrame:
 
 def strict_category_totals(spark: SparkSession, tables: str) -> DataFrame:
     """The strict reducer's output: cents-rounded revenue per category, in category order."""
-    return sort_by(strict_totals(spread(load_table(spark, tables, "purchase_lines"))), "category")
+    return sort_by(strict_totals(load_table(spark, tables, "purchase_lines")), "category")
 
 
 # --- rounding ---------------------------------------------------------------------------------
@@ -218,7 +218,7 @@ def stored_purchases(spark: SparkSession, tables: str) -> DataFrame:
 def key_value_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Strict category totals written as ``category TAB total`` text and read back as lines."""
     target = run_dir(spark, "key_value_text")
-    totals = strict_totals(spread(load_table(spark, tables, "purchase_lines")))
+    totals = strict_totals(load_table(spark, tables, "purchase_lines"))
     write_key_value(totals, target, "category", "total_sales", single_file=True)
     return spark.read.text(target)
 

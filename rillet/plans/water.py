@@ -30,7 +30,7 @@ from rillet.operators import (
 )
 from rillet.session import run_dir
 from rillet.sinks import write_parquet
-from rillet.sources import WATER_COLUMNS, load_table, spread, water_records
+from rillet.sources import WATER_COLUMNS, load_table, water_records
 from rillet.sources.water_csv import problem_of, with_cells
 
 MEASURES = WATER_COLUMNS[2:]
@@ -347,9 +347,14 @@ def threshold_sensitivity(water: DataFrame, depletion: tuple[float, ...] = DEPLE
                      for i, d in enumerate(dep) for j, r in enumerate(rain)])
     cells = groups.select("*", F.inline(grid))
     hit = F.col("_agri") & (F.col("_d") >= F.col("need_d")) & (F.col("_r") >= F.col("need_r"))
-    return (cells.groupBy("depletion_above", "rainfall_below")
-            .agg(F.coalesce(F.sum(F.when(hit, F.col("_n"))), F.lit(0)).cast("long").alias("n_records"),
-                 F.count_distinct(F.when(hit, F.col("country"))).alias("n_countries")))
+    counts = (cells.groupBy("depletion_above", "rainfall_below")
+              .agg(F.sum(F.when(hit, F.col("_n"))).alias("n"),
+                   F.count_distinct(F.when(hit, F.col("country"))).alias("c")))
+    pairs = water.sparkSession.createDataFrame([(d, r) for d in dep for r in rain],
+                                               "depletion_above double, rainfall_below double")
+    return pairs.join(counts, ["depletion_above", "rainfall_below"], "left").select(
+        "depletion_above", "rainfall_below", F.coalesce("n", F.lit(0)).cast("long").alias("n_records"),
+        F.coalesce("c", F.lit(0)).cast("long").alias("n_countries"))
 
 
 # --- raw CSV lines --------------------------------------------------------------------------
@@ -385,7 +390,7 @@ def _water(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _csv_lines(spark: SparkSession, tables: str) -> DataFrame:
-    return spread(load_table(spark, tables, "water_csv_lines"))
+    return load_table(spark, tables, "water_csv_lines")
 
 
 def water_top_consumers(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,22 +1,20 @@
 """Readers for raw and typed inputs."""
 
 from rillet.sources.export_lines import (
-    STRICT_DROP_REASONS,
     permissive_records,
     strict_drop_reason,
     strict_records,
 )
-from rillet.sources.files import load_table, read_delimited, read_lines, read_parquet, spread
+from rillet.sources.files import load_table, read_delimited, read_lines, read_parquet
 from rillet.sources.water_csv import (
     WATER_COLUMNS,
     WATER_HEADER,
     WATER_HEADER_NAMES,
-    water_line_problem,
     water_records,
 )
 
 __all__ = [
-    "STRICT_DROP_REASONS", "WATER_COLUMNS", "WATER_HEADER", "WATER_HEADER_NAMES", "load_table",
+    "WATER_COLUMNS", "WATER_HEADER", "WATER_HEADER_NAMES", "load_table",
     "permissive_records", "read_delimited", "read_lines", "read_parquet", "strict_drop_reason",
-    "spread", "strict_records", "water_line_problem", "water_records",
+    "strict_records", "water_records",
 ]

@@ -7,8 +7,8 @@ Two readings of the same lines:
 * :func:`permissive_records` - a headerless tab-separated reader with a declared schema:
   every non-blank line becomes a record, unreadable cells become NULL.
 
-Each line is split once into an array column in its own projection; the rules then read
-that column, so the split is never repeated per rule.
+Each line is split once: the split goes through a one-element ``explode``, which the
+optimiser does not inline into the rules that read it or into filters on them.
 """
 
 from __future__ import annotations
@@ -27,13 +27,12 @@ from rillet.functions import (
     unquote_cells,
 )
 
-STRICT_DROP_REASONS = ("blank", "too_few_fields", "bad_amount")
 FIELDS = "_fields"
 
 
 def with_strict_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``_fields``: the line trimmed of control characters and blanks, split on TAB."""
-    return lines.withColumn(FIELDS, split_fields(trim_line(line)))
+    return lines.select("*", F.explode(F.array(split_fields(trim_line(line)))).alias(FIELDS))
 
 
 def drop_reason_of(fields: Column | str = FIELDS) -> Column:
@@ -71,7 +70,7 @@ def permissive_records(lines: DataFrame, line: str = "line", keep: tuple[str, ..
     """
     cells = F.col("_cells")
     return (lines.where(trim_line(line) != "")
-            .select(*keep, unquote_cells(split_fields(line)).alias("_cells"))
+            .select(*keep, F.explode(F.array(unquote_cells(split_fields(line)))).alias("_cells"))
             .select(*keep,
                     parse_iso_date(field(cells, 1)).alias("sale_date"),
                     field(cells, 2).alias("sale_time"),

@@ -33,18 +33,3 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
 def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a small input over all cores before CPU-heavy per-row parsing.
-
-    A scan of a few small files yields only a partition or two, which would leave most
-    cores idle while lines are split and parsed. Such an input is round-robin
-    repartitioned to the session's default parallelism; an input already split into at
-    least that many partitions - any large input - is returned unchanged, without a
-    shuffle.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

@@ -3,14 +3,14 @@
 Layout under ``store``:
 
 * ``snapshots/<id>/`` - immutable Parquet snapshots of the totals table;
-* ``merge_log/`` - one appended row per merged file: the file, its landing time, the merge
-  version and the snapshot that version produced.
+* ``merge_log/`` - appended rows for the merged lines: a file, a run of consecutive line ids
+  in it, the merge version and the snapshot that version produced.
 
-A merge reads the newest version from the log, skips files the log already lists, folds
-the new files' per-category totals into the newest snapshot with a full outer join, writes
-a new snapshot and only then appends the files to the log. The log append is the commit:
+A merge reads the newest version from the log, skips lines the log already covers, folds
+the other lines' per-category totals into the newest snapshot with a full outer join, writes
+a new snapshot and only then appends their runs to the log. The log append is the commit:
 a merge interrupted before it leaves the old version current, and running it again gives
-the same table, so no file is ever counted twice.
+the same table. A file may arrive in any number of batches: each line counts once.
 """
 
 from __future__ import annotations
@@ -19,11 +19,10 @@ import os
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from rillet.operators.joins import MAX_BROADCAST_ROWS
 from rillet.session import reliable_checkpoint
 from rillet.sources import strict_records
 
@@ -37,7 +36,8 @@ TOTALS_SCHEMA = StructType([
 ])
 LOG_SCHEMA = StructType([
     StructField("source_file", StringType()),
-    StructField("landed_at", TimestampType()),
+    StructField("first_line", LongType()),
+    StructField("last_line", LongType()),
     StructField("version", LongType()),
     StructField("snapshot", StringType()),
 ])
@@ -51,7 +51,10 @@ def _read_log(spark: SparkSession, store: str) -> DataFrame:
     path = _log_path(store)
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except AnalysisException:  # no merge has been committed yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No merge has been committed yet.
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
@@ -81,23 +84,28 @@ def file_totals(lines: DataFrame) -> DataFrame:
         F.col("_newest.landed_at").alias("last_landed_at"))
 
 
+def _line_runs(lines: DataFrame) -> DataFrame:
+    """Runs of consecutive line ids per file."""
+    order = Window.partitionBy("source_file").orderBy("line_id")
+    return (lines.select("source_file", "line_id").distinct()
+            .withColumn("run", F.col("line_id") - F.row_number().over(order))
+            .groupBy("source_file", "run").agg(F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
+            .drop("run"))
+
+
 def merge_category_totals(spark: SparkSession, store: str, lines: DataFrame) -> int:
-    """Merge the export lines of files not yet merged into the store; returns the number of
-    files merged (0 when every file was already merged)."""
-    log = _read_log(spark, store)
-    files = lines.select("source_file", "landed_at").distinct()
-    # Pinned before the log changes, so the set of files cannot shift under the merge.
-    merged_files = log.select("source_file")
-    if merged_files.count() <= MAX_BROADCAST_ROWS:  # one row per merged file; footer-only count
-        merged_files = F.broadcast(merged_files)
-    new_files = reliable_checkpoint(files.join(merged_files, "source_file", "left_anti"))
-    n_files = new_files.count()
+    """Merge the export lines not yet merged into the store; returns the number of files they
+    come from (0 when every line was already merged)."""
+    log = _read_log(spark, store).select(F.col("source_file").alias("file"), "first_line", "last_line")
+    merged_before = ((F.col("source_file") == F.col("file"))
+                     & F.col("line_id").between(F.col("first_line"), F.col("last_line")))
+    # Pinned before the log changes, so the set of lines cannot shift under the merge.
+    new_lines = reliable_checkpoint(lines.join(log, merged_before, "left_anti"))
+    runs = reliable_checkpoint(_line_runs(new_lines))
+    n_files = runs.select("source_file").distinct().count()
     if n_files == 0:
         return 0
-    batch_files = new_files.select("source_file")
-    if n_files <= MAX_BROADCAST_ROWS:
-        batch_files = F.broadcast(batch_files)
-    fresh = file_totals(lines.join(batch_files, "source_file", "left_semi"))
+    fresh = file_totals(new_lines)
     version, old = _current(spark, store)
     o, n = old.alias("o"), fresh.alias("n")
     newest = F.greatest(F.struct(F.col("o.last_landed_at"), F.col("o.last_file")),
@@ -114,7 +122,7 @@ def merge_category_totals(spark: SparkSession, store: str, lines: DataFrame) ->
                       F.col("_newest.last_landed_at").alias("last_landed_at")))
     snapshot = os.path.join(store, "snapshots", uuid.uuid4().hex)
     merged.write.mode("errorifexists").parquet(snapshot)
-    entries = new_files.select("source_file", "landed_at", F.lit(version + 1).cast("long").alias("version"),
+    entries = runs.select("source_file", "first_line", "last_line", F.lit(version + 1).cast("long").alias("version"),
                                F.lit(snapshot).alias("snapshot"))
     entries.coalesce(1).write.mode("append").parquet(_log_path(store))
     return n_files

@@ -67,8 +67,10 @@ def _publish_daily(table: str, closed: str | None, lateness_days: int):
         try:
             earlier = spark.read.parquet(closed).where(F.col("batch_id") < batch_id)
             days = days.join(earlier.select("sale_date"), "sale_date", "left_anti")
-        except AnalysisException:  # no day has been emitted yet
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # No day has been emitted yet.
         days.write.mode("overwrite").parquet(os.path.join(closed, f"batch_id={batch_id}"))
     return write
 

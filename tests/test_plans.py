@@ -24,9 +24,9 @@ def test_risk_filters_are_pushed_into_the_scan(spark, tables):
     spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = _plan(water.water_at_risk(spark, tables))
     pushed = plan[plan.index("PushedFilters: ["):].split("]")[0]
-    for f in ("GreaterThan(groundwater_depletion,3.0)", "GreaterThan(agri_use,50.0)",
-              "LessThan(rainfall,1000.0)"):
-        assert f in pushed
+    assert "LessThan(rainfall,1000.0)" in pushed
+    # Row-group statistics leave out NaN, which passes these tests.
+    assert "GreaterThan(groundwater_depletion" not in pushed.replace("Or(", "") or "IsNaN" in pushed
 
 
 def test_scans_read_only_needed_columns(spark, tables):
