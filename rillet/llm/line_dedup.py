@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from rillet.llm.wordhash import slices
 from rillet.session import reliable_checkpoint
@@ -43,7 +44,10 @@ def _line_keys(min_chars: int):
     return explode
 
 
-@F.pandas_udf("text string, n_lines long, n_dropped long")
+_REBUILT = StructType([StructField("text", StringType()), StructField("n_lines", LongType()), StructField("n_dropped", LongType())])
+
+
+@F.pandas_udf(_REBUILT)
 def _rebuild(text: pd.Series, dropped: pd.Series) -> pd.DataFrame:
     out = []
     for value, gone in zip(text, dropped):
