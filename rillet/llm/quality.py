@@ -22,6 +22,7 @@ from rillet.session import reliable_checkpoint
 BUCKETS = 4096  # hashed trigrams
 REPETITION_WEIGHT = 16
 SLICE_BYTES = 2 << 20
+BLOCK_ROWS = 256  # texts counted and compared at a time: a row of counts takes 32 KB
 
 
 @dataclass
@@ -83,7 +84,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, max_labelled: int =
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, limit=SLICE_BYTES):
+            for piece in slices(batch, limit=SLICE_BYTES, rows=BLOCK_ROWS):
                 packed = [row.tobytes() for row in trigram_frequencies(piece.column("text")).astype(np.float16)]
                 yield pa.RecordBatch.from_arrays([piece.column("labelled"), piece.column("label"), pa.array(packed, pa.binary())],
                                                  ["labelled", "label", "row"])
@@ -116,7 +117,7 @@ def scorer(spark: SparkSession, model: NeighbourModel) -> Callable[[Column], Col
     @F.arrow_udf("double")
     def score(text: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_arrays([text], ["text"])
-        parts = [shared.value.score(trigram_frequencies(x.column("text"))) for x in slices(batch, limit=SLICE_BYTES)]
+        parts = [shared.value.score(trigram_frequencies(x.column("text"))) for x in slices(batch, limit=SLICE_BYTES, rows=BLOCK_ROWS)]
         return pa.array(np.concatenate(parts or [np.zeros(0)]), pa.float64())
 
     return score

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from rillet.llm.wordhash import _tables, mix, ragged, slices, span_hashes, text_bytes
 
 UNIT_BYTES = 64  # longer runs without blanks are cut into units of this size
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 BYTE_LOG_PROB = -16.0  # of a piece that stands for a single byte
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 

@@ -123,15 +123,15 @@ def combine(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 8 << 20):
-    """Cut a batch into runs of rows holding about ``limit`` bytes of text each, so that
-    the working memory does not depend on how long the texts are."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = 8 << 20, rows: int = 1 << 20):
+    """Cut a batch into runs of at most ``rows`` rows holding about ``limit`` bytes of text
+    each, so that the working memory does not depend on how long or short the texts are."""
     sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), np.int64)
     total = np.cumsum(sizes)
     at = 0
     while at < batch.num_rows:
         before = total[at - 1] if at else 0
-        upto = max(at + 1, int(np.searchsorted(total, before + limit, "right")))
+        upto = max(at + 1, min(at + rows, int(np.searchsorted(total, before + limit, "right"))))
         yield batch.slice(at, upto - at)
         at = upto
 
