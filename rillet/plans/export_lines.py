@@ -7,7 +7,7 @@ only shuffles are on grouping keys (category, source file, line text).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions import (
@@ -164,6 +164,30 @@ def late_lines(lines: DataFrame, allowance_days: int = 2) -> DataFrame:
                     F.col("days_late").cast("int")))
 
 
+def revenue_restatement(lines: DataFrame) -> DataFrame:
+    """How the revenue of each sale date fills up by the number of days its lines land late.
+
+    Strictly kept lines with a valid date and a finite amount count; copies of a line count
+    once, when the first one lands. ``share_known`` is the part of the date's final revenue
+    known at that lag, NULL if the final revenue rounds to 0.00.
+    """
+    fields = F.col(FIELDS)
+    sales = (with_strict_fields(lines.select("line", "landed_at"))
+             .where((F.size(fields) >= 6) & is_strict_number(field(fields, 5)))
+             .select("line", "landed_at", parse_iso_date(field(fields, 1), trim=False).alias("sale_date"),
+                     number_value(field(fields, 5)).alias("amount"))
+             .where(F.col("sale_date").isNotNull() & (F.abs("amount") < float("inf"))))
+    once = sales.groupBy("line", "sale_date", "amount").agg(F.min("landed_at").alias("landed_at"))
+    by_lag = once.groupBy("sale_date", F.datediff(utc_date("landed_at"), "sale_date").alias("lag_days")).agg(
+        F.count("*").alias("n_landed"), F.sum("amount").alias("revenue_landed"))
+    date = Window.partitionBy("sale_date")
+    so_far = date.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    final = F.sum("revenue_landed").over(date)
+    return (by_lag.withColumn("revenue_to_date", F.sum("revenue_landed").over(so_far)).withColumn("_final", final)
+            .withColumn("share_known", F.when(F.round("_final", 2) != 0, F.try_divide("revenue_to_date", "_final")))
+            .drop("_final"))
+
+
 def landing_file_stats(lines: DataFrame, allowance_days: int = 2) -> DataFrame:
     """Per landing file: lines, blank lines, strictly kept lines and late lines."""
     trimmed = trim_line("line")
@@ -246,3 +270,8 @@ def sales_landing_file_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Per landing file: lines, blank lines, strictly kept lines and late lines, from the
     ``purchase_lines`` table in ``tables``."""
     return landing_file_stats(_lines(spark, tables))
+
+
+def sales_revenue_restatement(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`revenue_restatement` of the ``purchase_lines`` table in ``tables``."""
+    return revenue_restatement(_lines(spark, tables))

@@ -128,6 +128,42 @@ def panel_dedup(water: DataFrame) -> DataFrame:
     return out.select("country_key", "year", "n_source_rows", *[F.col("_row")[m].alias(m) for m in MEASURES])
 
 
+def yearly_consumption(water: DataFrame) -> DataFrame:
+    """One row per (country key, year) with the largest consumption reported for it, NULL if
+    none is a number. Repeated rows and spellings of a country change nothing."""
+    number = F.when(_finite("total_consumption"), F.col("total_consumption"))
+    return (_nonnull(water, "country", "year").groupBy(name_key("country").alias("country_key"), "year")
+            .agg(F.max(number).alias("consumption")))
+
+
+def country_key_panel_rollup(water: DataFrame) -> DataFrame:
+    """Mean yearly consumption per country key, with the years reported, valued and missing
+    between the first and the last one."""
+    first, last, n = F.min("year"), F.max("year"), F.count("*")
+    return yearly_consumption(water).groupBy("country_key").agg(
+        F.avg("consumption").alias("avg_consumption"), n.alias("n_years"),
+        F.count("consumption").alias("n_years_valued"), first.alias("first_year"), last.alias("last_year"),
+        (last.cast("long") - first + 1 - n).alias("n_missing_years"))
+
+
+def consumption_inequality(water: DataFrame) -> DataFrame:
+    """Gini coefficient of consumption over the countries of each year, and the smallest number
+    of countries that use half of it; both NULL in a year without any consumption."""
+    x, total, n = F.col("consumption"), F.col("_total"), F.col("_n")
+    year = Window.partitionBy("year")
+    down = year.orderBy(x.desc(), "country_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (yearly_consumption(water).where(x >= 0)
+              .select("year", x, F.sum(x).over(year).alias("_total"), F.count("*").over(year).alias("_n"),
+                      F.row_number().over(year.orderBy(x.desc(), "country_key")).alias("_place"),
+                      F.sum(x).over(down).alias("_upto")))
+    spread = F.sum((n + 1 - 2 * F.col("_place")) * x)
+    used = F.max("_total") > 0
+    return ranked.groupBy("year").agg(
+        F.count("*").alias("n_countries"),
+        F.when(used, F.try_divide(spread, F.max(n * total))).alias("gini"),
+        F.when(used, F.min(F.when(F.col("_upto") >= total / 2, F.col("_place"))).cast("long")).alias("n_for_half"))
+
+
 def invalid_values(water: DataFrame) -> DataFrame:
     """One row per input row and failing column, with the rule broken."""
     checks = [F.struct(F.lit("year").alias("column"), F.col("year").cast("double").alias("value"),
@@ -568,3 +604,13 @@ def water_dataset_shape(spark: SparkSession, tables: str) -> DataFrame:
     """Row count, column count and short column names of the raw CSV data, from the
     ``purchase_lines`` table in ``tables``."""
     return csv_shape(_csv_lines(spark, tables))
+
+
+def water_country_key_panel_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`country_key_panel_rollup` of the ``water_usage`` table in ``tables``."""
+    return country_key_panel_rollup(_water(spark, tables))
+
+
+def water_consumption_inequality(spark: SparkSession, tables: str) -> DataFrame:
+    """:func:`consumption_inequality` of the ``water_usage`` table in ``tables``."""
+    return consumption_inequality(_water(spark, tables))

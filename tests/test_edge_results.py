@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from rillet.plans import sales, water
+from rillet.plans import export_lines, sales, water
 from rillet.plans.jobs import read_water_csv, run_permissive_sales
 from rillet.sources import WATER_HEADER
 from rillet.streaming.merge import current_totals, merge_category_totals
@@ -79,3 +79,21 @@ def test_fixed_rows_of_reports_on_empty_tables(spark):
     assert [tuple(r) for r in total] == [("all", None, None, 0, None)]
     grid = water.threshold_sensitivity(spark.createDataFrame([], PANEL)).collect()
     assert len(grid) == 25 and {(r.n_records, r.n_countries) for r in grid} == {(0, 0)}
+
+
+def test_country_rollup_and_inequality(spark):
+    """Spellings and repeats count once; half of 8 is used by the largest country alone."""
+    rows = [(c, y, x, *[1.0] * 6) for c, y, x in (
+        ("A", 2001, 5.0), (" a", 2001, 4.0), ("A", 2004, float("nan")), ("B", 2001, 2.0), ("C", 2001, 1.0), ("D", 2002, 0.0))]
+    df = spark.createDataFrame(rows, PANEL)
+    rollup = {r.country_key: tuple(r)[1:] for r in water.country_key_panel_rollup(df).collect()}
+    assert rollup["a"] == (5.0, 2, 1, 2001, 2004, 2)
+    got = {r.year: tuple(r)[1:] for r in water.consumption_inequality(df).collect()}
+    assert got == {2001: (3, pytest.approx(8 / 24), 1), 2002: (1, None, None)}
+
+
+def test_late_lines_restate_revenue(spark):
+    line = "2012-01-01\t09:00\tX\tToys\t{}\tCash"
+    rows = [(line.format(a), dt.datetime(2012, 1, day, 12)) for a, day in ((30, 1), (10, 3), (30, 4), ("NaN", 3), ("x", 3))]
+    got = export_lines.revenue_restatement(spark.createDataFrame(rows, "line string, landed_at timestamp")).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [(0, 1, 30.0, 30.0, 0.75), (2, 1, 10.0, 40.0, 1.0)]
