@@ -1,35 +1,28 @@
-"""Joins whose broadcast side is sized before it is broadcast."""
+"""Joins with lookup tables, whose stored size decides whether they are broadcast."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rillet.session import reliable_checkpoint
 
-# Above this many rows a lookup side is shuffled with the other side instead of being
-# copied to every executor.
-MAX_BROADCAST_ROWS = 1_000_000
-
 
 def join_lookup(big: DataFrame, lookup: DataFrame, on: list[str] | str, how: str = "inner",
-                max_rows: int = MAX_BROADCAST_ROWS, null_safe: bool = False) -> DataFrame:
+                null_safe: bool = False) -> DataFrame:
     """Join a (usually aggregated) lookup table to a large one.
 
-    The lookup is first written to the shared checkpoint folder, which both pins its result
-    and lets its real row count be measured cheaply. Within ``max_rows`` it is broadcast, so
-    the large side is never shuffled; beyond it both sides are shuffled on the join keys.
+    The lookup is first written to the shared checkpoint folder, which pins its result and
+    tells Spark its size in bytes. Within ``spark.sql.autoBroadcastJoinThreshold`` Spark
+    broadcasts it, so the large side is never shuffled; beyond it both sides are shuffled on
+    the join keys.
     With ``null_safe`` the keys match when both are NULL (the lookup's key columns are then
     dropped from the result).
     """
     pinned = reliable_checkpoint(lookup)
-    small = pinned.count() <= max_rows
     if not null_safe:
-        return big.join(F.broadcast(pinned) if small else pinned, on=on, how=how)
+        return big.join(pinned, on=on, how=how)
     keys = [on] if isinstance(on, str) else list(on)
     renamed = pinned.withColumnsRenamed({k: f"_lookup_{k}" for k in keys})
-    if small:
-        renamed = F.broadcast(renamed)
     cond = None
     for k in keys:
         c = big[k].eqNullSafe(renamed[f"_lookup_{k}"])
