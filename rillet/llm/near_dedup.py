@@ -10,6 +10,7 @@ a pair meets in at least one table with a probability of 0.999.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -114,8 +115,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
     share an id count as one document, and a row without an id is kept on its own with a
     NULL component.
 
-    Documents with the same set form one class, and only its smallest id goes on. Within a
-    table bucket every class is compared with the bucket's pivot, never all with all.
+    Documents with the same set form one class, and only its smallest id goes on. Classes
+    that share a table bucket are compared until links join them or no pair is left.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"),
                         F.col(text_col).alias("text"))
@@ -127,12 +128,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
         signed.where("n_shingles > 0 and id is not null").groupBy(*same_set)
         .agg(F.min(F.struct("id", "version")).alias("first"), F.first("left").alias("left"), F.first("right").alias("right"))
         .select("first.*", *same_set, "left", "right"))
-    buckets = (classes.select("id", "right", F.posexplode("left").alias("i", "a"))
-               .select("id", "i", "a", F.posexplode("right").alias("j", "b"))
-               .select("id", F.xxhash64("i", "a", "j", "b").alias("key")))
-    shared = buckets.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last")
-    pairs = reliable_checkpoint(buckets.join(shared.select("key", "pivot"), "key").where("id > pivot").select("id", "pivot").distinct())
-    close = _linked(texts, classes, pairs, shingle_size, percent)
+    close = _links(texts, classes, shingle_size, percent)
     copies = (signed.where("n_shingles > 0").join(classes.select(*same_set, F.col("id").alias("first")), same_set)
               .where("id > first").select("id", "first"))
     found = components(close.union(copies))
@@ -141,7 +137,50 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
         F.coalesce(F.col("component") == F.col("id"), F.lit(True)).alias("kept")))
 
 
-def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links that join all classes which similar pairs within the table buckets join.
+
+    Each round takes pivots out of every bucket and compares them with its members of other
+    components. A bucket is done once its remaining members are in one component. The first
+    pivot is the member that shares most with others, such as the original of many edited
+    copies; later rounds take up to sixteen times as many pivots each, mostly from outside
+    the bucket's largest component, so that few rounds are left for unlike members.
+    """
+    buckets = (classes.select("id", "right", F.posexplode("left").alias("i", "a"))
+               .select("id", "i", "a", F.posexplode("right").alias("j", "b"))
+               .select("id", F.xxhash64("i", "a", "j", "b").alias("key")))
+    shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    met = reliable_checkpoint(buckets.join(shared, "key"))
+    weights = met.groupBy("id").agg(F.sum("members").alias("weight"))
+    members = reliable_checkpoint(met.join(weights, "id").select("key", "id", "weight"))
+    compared = reliable_checkpoint(texts.join(classes.select("id", "version").join(weights, "id"), ["id", "version"]).select("id", "text"))
+    found = tested = component = None
+    for turn in count():
+        placed = members.withColumn("component", F.col("id")) if component is None else (
+            members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
+        mixed = (placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+                 .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("largest")).where("components > 1"))
+        slot = F.when(F.col("component") == F.col("largest.component"), 0).otherwise(
+            F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16 ** min(turn, 10))))
+        members = reliable_checkpoint(placed.join(mixed, "key").select("key", "id", "weight", "component", slot.alias("slot")))
+        if turn and members.isEmpty():
+            return found
+        pivots = (members.groupBy("key", "slot").agg(F.max(F.struct("weight", "id", "component")).alias("top"))
+                  .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of")))
+        pairs = (members.join(pivots, "key").where("component != of")
+                 .groupBy(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
+                 .agg(F.max(F.struct("weight", "id", "pivot")).alias("pair")).select("low", "high", "pair.id", "pair.pivot"))
+        pairs = reliable_checkpoint(pairs if tested is None else pairs.join(tested, ["low", "high"], "left_anti"))
+        new = _linked(compared, pairs.select("id", "pivot"), size, percent)
+        if found is None or not new.isEmpty():
+            found = new if found is None else found.union(new)
+            component = components(found)
+        tested = pairs.select("low", "high") if tested is None else tested.union(pairs.select("low", "high"))
+        members = (members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
+                   .select("key", "id", "weight"))
+
+
+def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. Large groups are dealt out in
     parts, each with its own copy of the pivot's text."""
     parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).cast("int").alias("parts"))
@@ -149,7 +188,6 @@ def _linked(texts: DataFrame, classes: DataFrame, pairs: DataFrame, size: int, p
         "id", "pivot", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("member"))
     heads = parts.select(F.col("pivot").alias("id"), "pivot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                          F.lit(False).alias("member"))
-    wanted = members.union(heads).join(classes.select("id", "version"), "id")
-    groups = (texts.join(wanted, ["id", "version"]).select("pivot", "part", "member", "id", "text")
+    groups = (texts.join(members.union(heads), "id").select("pivot", "part", "member", "id", "text")
               .repartition("pivot", "part").sortWithinPartitions("pivot", "part", "member"))
     return reliable_checkpoint(groups.mapInArrow(_verify(size, percent), "pivot long, id long"))

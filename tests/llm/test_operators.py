@@ -107,6 +107,19 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_meet_through_an_original_in_their_middle(spark):
+    rng = random.Random(11)
+    original = _text(rng, 600).split()
+    rows = []
+    for i in range(60):  # each copy is like the original, but less like the other copies
+        words = list(original)
+        for k in rng.sample(range(0, 600, 3), 9 if i != 30 else 0):
+            words[k] = f"edit{i}x{k}"
+        rows.append((i, " ".join(words)))
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90)
+    assert [r.doc_id for r in found.where("kept").collect()] == [0]
+
+
 def test_contamination_finds_exact_phrases(spark, docs, texts, empty):
     items = [(1, " ".join(texts[7].split()[30:45])), (2, "ONE"), (3, None), (None, "one two"), (2, "one"), (4, "a b c d e f g h i j k")]
     bench = spark.createDataFrame(items, "item_id long, text string")
