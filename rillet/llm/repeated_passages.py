@@ -1,10 +1,9 @@
-"""Passages that several documents share word for word, found with a sparse suffix array.
+"""Passages that several documents share word for word, found through sparse anchors.
 
-Only suffixes at minimiser positions are kept: of every window of consecutive word runs,
-the run with the lowest hash. Equal passages select equal positions, so each long enough
-passage has a suffix in common wherever it stands. Suffixes are sorted by the words that
-follow, each is compared with its neighbours from other documents, and the match is then
-extended to the right and to the left.
+Every window of ``min_words`` words is filed under one of the word runs in it, the one with
+the lowest hash. Equal windows choose equal runs, so only windows whose run occurs in
+several documents can be shared. Just those are compared, each by the hash of all its words;
+a shared passage is the union of its shared windows.
 """
 
 from __future__ import annotations
@@ -17,103 +16,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.wordhash import combine, slices, words_of
+from rillet.session import reliable_checkpoint
 
 MIN_WORDS = 50
-NO_WORD = 0  # beyond either end of a text
 
 
-def minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Positions of the lowest value of every ``window`` consecutive ones, the leftmost of
-    equals; of a shorter sequence, its lowest."""
-    if len(hashes) <= window:
-        return np.array([int(hashes.argmin())]) if len(hashes) else np.zeros(0, np.int64)
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, window).argmin(1)
-    return np.unique(lowest + np.arange(len(lowest)))
-
-
-def _suffixes(min_words: int):
-    """Key, id, position and the words around every kept suffix, as 16-bit hashes."""
+def _anchors(min_words: int):
+    """One row for each chosen run: its hash, the id, the position of the first window filed
+    under it and the hashes of these windows, which start one word apart."""
     run = min_words // 2 + 1  # words that the key stands for
     reach = min_words - run
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, limit=4 << 20):
                 words = words_of(piece.column("text"), lower_ascii=True)
-                n = len(words.hashes)
-                keys = combine(words.hashes, run)
-                spots, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+                keys, windows = combine(words.hashes, run), combine(words.hashes, min_words)
+                starts, spots, owners = ([np.zeros(0, np.int64)] for _ in range(3))
                 for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist())):
                     if b - a >= min_words:
-                        at = minimisers(keys[a:b - run + 1], reach + 1) + a
-                        spots.append(at)
-                        owners.append(np.full(len(at), i))
-                at, owner = np.concatenate(spots), np.concatenate(owners)
-                short = np.full(n + 2 * reach, NO_WORD, np.uint16)
-                short[reach:reach + n] = (words.hashes >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-                offset = np.arange(reach)
-                right = short[reach + at[:, None] + run + offset]
-                right[at[:, None] + run + offset >= words.first[owner + 1][:, None]] = NO_WORD
-                left = short[reach + at[:, None] - 1 - offset]
-                left[at[:, None] - 1 - offset < words.first[owner][:, None]] = NO_WORD
-                rows = lambda m: pa.FixedSizeBinaryArray.from_buffers(
-                    pa.binary(2 * reach), len(m), [None, pa.py_buffer(np.ascontiguousarray(m))]).cast(pa.binary())
+                        start = np.arange(a, b - min_words + 1)
+                        runs = np.lib.stride_tricks.sliding_window_view(keys[a:b - run + 1], reach + 1)
+                        starts.append(start)
+                        spots.append(start + runs.argmin(1))
+                        owners.append(np.full(len(start), i))
+                start, spot, owner = (np.concatenate(x) for x in (starts, spots, owners))
+                # The chosen runs of one text follow each other in the order of its windows.
+                new = np.flatnonzero(np.diff(spot, prepend=-1))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[at].view(np.int64)), piece.column("id").take(pa.array(owner)),
-                    pa.array((at - words.first[owner]).astype(np.int32)), rows(right), rows(left),
-                ], ["key", "id", "position", "right", "left"])
-
-    return keep
-
-
-def _matches(min_words: int):
-    """Spans of the suffixes whose match with a neighbour is long enough. The rows of one
-    document under one key form a run; a run is compared with the runs before and after."""
-    run = min_words // 2 + 1
-    reach = min_words - run
-
-    def common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        same = (a == b) & (a != NO_WORD)
-        return np.where(same.all(1), reach, (~same).argmax(1))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in _and_end(batches):
-            if batch is not None:
-                words = lambda c: np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, reach)
-                new = [batch.column(c).to_numpy() for c in ("key", "id", "position")] + [words("right"), words("left")]
-                new.append(np.zeros(batch.num_rows, bool))
-                held = new if held is None else [np.concatenate(x) for x in zip(held, new)]
-            if held is None or not len(held[0]):
-                continue
-            key, ident, position, right, left, done = held
-            n = len(key)
-            start = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (ident[1:] != ident[:-1])]))
-            of = np.repeat(np.arange(len(start)), np.diff(np.append(start, n)))
-            before, after = start[of] - 1, np.append(start, n)[of + 1]
-            best, best_left, best_right = (np.zeros(n, np.int64) for _ in range(3))
-            for other, exists in ((before, before >= 0), (after, after < n)):
-                rows = np.flatnonzero(exists)
-                rows = rows[key[rows] == key[other[rows]]]
-                r, l = common(right[rows], right[other[rows]]), common(left[rows], left[other[rows]])
-                better = r + l + run > best[rows]
-                rows, r, l = rows[better], r[better], l[better]
-                best[rows], best_left[rows], best_right[rows] = r + l + run, l, r
-            # The last run waits for the one after it; one row before it stays to compare.
-            wait = start[-1] if batch is not None else n
-            hit = np.flatnonzero((best >= min_words) & ~done & (np.arange(n) < wait))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(ident[hit]), pa.array(position[hit] - best_left[hit]), pa.array(position[hit] + run + best_right[hit]),
-            ], ["id", "start", "end"])
-            done[:wait] = True
-            held = [x[max(wait - 1, 0):] for x in held]
+                    pa.array(keys[spot[new]].view(np.int64)), piece.column("id").take(pa.array(owner[new])),
+                    pa.array((start[new] - words.first[owner[new]]).astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(np.append(new, len(start)).astype(np.int32)), pa.array(windows[start].view(np.int64))),
+                ], ["key", "id", "first", "windows"])
 
-    return compare
+    return file
 
 
-def _and_end(batches: Iterator) -> Iterator:
-    yield from batches
-    yield None
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in more than one document."""
+    keys = rows.groupBy(key).agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    return rows.join(keys.select(key), key, "left_semi")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,9 +67,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
     without an id are left out, and rows that share one count as the same document.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    suffixes = (texts.mapInArrow(_suffixes(min_words), "key long, id long, position int, right binary, left binary")
-                .repartition("key").sortWithinPartitions("key", "right", "left", "id"))
-    spans = suffixes.mapInArrow(_matches(min_words), "id long, start long, end long")
+    anchors = texts.mapInArrow(_anchors(min_words), "key long, id long, first int, windows array<long>")
+    windows = reliable_checkpoint(_shared(anchors, "key")).select("id", "first", F.posexplode("windows").alias("i", "window"))
+    # Windows of one anchor overlap, so that the first and the last shared one tell their union.
+    spans = _shared(windows, "window").groupBy("id", "first").agg(
+        (F.col("first") + F.min("i")).cast("long").alias("start"), (F.col("first") + F.max("i") + min_words).cast("long").alias("end"))
     order = Window.partitionBy("id").orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     islands = (spans.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))

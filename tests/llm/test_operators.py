@@ -160,6 +160,17 @@ def test_repeated_passages(docs, texts, empty):
     assert repeated_passages.repeated_passages(empty).count() == 0
 
 
+def test_repeated_passages_that_end_in_a_common_notice(spark):
+    rng = random.Random(3)
+    notice, rows = _text(rng, 40), []
+    for i in range(20):  # pairs of documents with 12 words of their own before the notice
+        own = _text(rng, 12)
+        rows += [(2 * i + k, f"{_text(rng, 30)} {own} {notice} {_text(rng, 30)}") for k in (0, 1)]
+    rows += [(100 + i, f"{_text(rng, 30)} {notice} {_text(rng, 30)}") for i in range(100)]
+    found = repeated_passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(i, 30, 82) for i in range(40)]
+
+
 def test_wavelet_matrix_answers_without_unpacking():
     ids = np.random.default_rng(3).integers(0, 60, 1500).astype(np.uint16)
     matrix = token_wavelet.WaveletMatrix.build(ids, 6)
