@@ -3,12 +3,13 @@
 Two documents are linked when the Jaccard similarity of their word-shingle sets reaches a
 threshold. Two small collections of hash tuples are computed per document, and each pair
 of one tuple from either collection is the key of a table: 8 + 8 tuples of three minhashes
-(48 in all) serve 64 tables of six, which would otherwise need 384. At a similarity of 0.85
-a pair meets in at least one table with a probability of 0.999.
+(48 in all) serve 64 tables of six, which would otherwise need 384. There are as many tuples
+as a pair at the threshold needs to meet in at least one table with a probability of 0.999.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import count
 
@@ -21,7 +22,7 @@ from rillet.llm.components import components
 from rillet.llm.wordhash import combine, mix, slices, words_of
 from rillet.session import reliable_checkpoint
 
-TUPLES, TUPLE_SIZE = 8, 3
+FOUND = 0.999  # probability that a pair at the threshold shares a table
 MEMBERS_PER_TASK_GROUP = 500  # members compared with one copy of their group's pivot
 SLICE_BYTES = 1 << 20
 
@@ -48,8 +49,20 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(n + 1))
 
 
-def _signatures(size: int):
-    seeds = np.random.default_rng(7).integers(1, 1 << 63, 2 * TUPLES * TUPLE_SIZE, dtype=np.uint64) | np.uint64(1)
+def tuples_for(percent: int) -> tuple[int, int]:
+    """How many tuples either collection needs, and of how many hashes. Low thresholds take
+    shorter tuples, which agree more often, so that the tables stay few."""
+    agree = min(max(percent, 1), 99) / 100
+    for length in (3, 2, 1):
+        tuples = math.ceil(math.log(1 - math.sqrt(FOUND)) / math.log(1 - agree ** length))
+        if tuples <= 16:
+            break
+    return max(8, tuples), length
+
+
+def _signatures(size: int, percent: int):
+    tuples, length = tuples_for(percent)
+    seeds = np.random.default_rng(7).integers(1, 1 << 63, 2 * tuples * length, dtype=np.uint64) | np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,21 +70,21 @@ def _signatures(size: int):
                 shingles, at = shingle_sets(piece.column("text"), size)
                 counts = np.diff(at)
                 full = np.flatnonzero(counts)
-                keys = np.zeros((len(counts), 2 * TUPLES), np.uint64)
+                keys = np.zeros((len(counts), 2 * tuples), np.uint64)
                 ident = np.zeros((len(counts), 2), np.uint64)
                 if len(full):
                     starts = at[:-1][full]
                     for i, seed in enumerate(seeds):
                         # The high half of the product orders shingles anew for each seed.
                         lowest = np.minimum.reduceat((shingles ^ (shingles >> np.uint64(29))) * seed, starts)
-                        keys[full, i // TUPLE_SIZE] = mix(keys[full, i // TUPLE_SIZE] + lowest)
+                        keys[full, i // length] = mix(keys[full, i // length] + lowest)
                     ident[full, 0] = np.add.reduceat(shingles, starts)
                     ident[full, 1] = np.add.reduceat(mix(shingles + seeds[0]), starts)
                 keys = keys.view(np.int64)
-                lists = lambda m: pa.FixedSizeListArray.from_arrays(pa.array(m.ravel()), TUPLES).cast(pa.list_(pa.int64()))
+                lists = lambda m: pa.FixedSizeListArray.from_arrays(pa.array(m.ravel()), tuples).cast(pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([
                     piece.column("id"), piece.column("version"), pa.array(counts), pa.array(ident[:, 0].view(np.int64)),
-                    pa.array(ident[:, 1].view(np.int64)), lists(keys[:, :TUPLES]), lists(keys[:, TUPLES:]),
+                    pa.array(ident[:, 1].view(np.int64)), lists(keys[:, :tuples]), lists(keys[:, tuples:]),
                 ], ["id", "version", "n_shingles", "set_a", "set_b", "left", "right"])
 
     return run
@@ -121,7 +134,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"),
                         F.col(text_col).alias("text"))
     signed = reliable_checkpoint(texts.mapInArrow(
-        _signatures(shingle_size),
+        _signatures(shingle_size, percent),
         "id long, version long, n_shingles long, set_a long, set_b long, left array<long>, right array<long>"))
     same_set = ["n_shingles", "set_a", "set_b"]
     classes = reliable_checkpoint(

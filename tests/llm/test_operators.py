@@ -120,6 +120,16 @@ def test_near_copies_meet_through_an_original_in_their_middle(spark):
     assert [r.doc_id for r in found.where("kept").collect()] == [0]
 
 
+def test_pairs_at_the_threshold_share_a_table():
+    rows = [" ".join([f"both{i}x{k}" for k in range(80)] + [f"own{i}x{side}x{k}" for k in range(10)]) for i in range(4000) for side in (0, 1)]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(rows)), "version": range(len(rows)), "text": rows})
+    met = []
+    for part in near_dedup._signatures(1, 80)(iter([batch])):
+        left, right = (np.array(part.column(c).to_pylist()) for c in ("left", "right"))
+        met += [(left[i] == left[i + 1]).any() and (right[i] == right[i + 1]).any() for i in range(len(left) - 1) if part.column("id")[i].as_py() % 2 == 0]
+    assert np.mean(met) > 0.998
+
+
 def test_contamination_finds_exact_phrases(spark, docs, texts, empty):
     items = [(1, " ".join(texts[7].split()[30:45])), (2, "ONE"), (3, None), (None, "one two"), (2, "one"), (4, "a b c d e f g h i j k")]
     bench = spark.createDataFrame(items, "item_id long, text string")
