@@ -77,8 +77,10 @@ def wordpiece_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
-    """Two distinct sampled segmentations of every document."""
-    return segmentation.sample_segmentations(table(spark, tables, "documents"), vocabulary("piece_bpe_32k.model"))
+    """Two distinct sampled segmentations of every document, and a digest of the text that each spells."""
+    pieces = vocabulary("piece_bpe_32k.model")
+    encoded = segmentation.sample_segmentations(table(spark, tables, "documents"), pieces)
+    return segmentation.decode(encoded, pieces).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
 
 
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from rillet.llm.wordhash import _tables, mix, ragged, slices, span_hashes, text_
 
 UNIT_BYTES = 64  # longer runs without blanks are cut into units of this size
 SLICE_BYTES = 1 << 18
+DECODED_ROWS = 256  # rows spelled at a time
 BYTE_LOG_PROB = -16.0  # of a piece that stands for a single byte
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -370,9 +372,15 @@ def sample_segmentations(docs: DataFrame, model_path: str, k: int = 2, smoothing
 def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame:
     """Adds ``text``, the text that the ids spell."""
 
-    @F.pandas_udf("string")
-    def spell(ids):
-        texts = sampler(model_path, 1.0).pieces.texts
-        return ids.map(lambda row: None if row is None else b"".join(texts[i] for i in row)[1:].decode("utf-8", "replace"))
+    @F.arrow_udf("string")
+    def spell(ids: pa.Array) -> pa.Array:
+        pieces, texts = pa.array(sampler(model_path, 1.0).pieces.texts, pa.binary()), []
+        for at in range(0, len(ids), DECODED_ROWS):
+            rows = ids.slice(at, DECODED_ROWS)
+            offsets = pa.compute.subtract(rows.offsets, rows.offsets[0])
+            spelled = pa.compute.binary_join(pa.ListArray.from_arrays(offsets, pieces.take(rows.flatten())), b"")
+            texts += [text[1:].decode("utf-8", "replace") if valid else None
+                      for text, valid in zip(spelled.to_pylist(), rows.is_valid().to_pylist())]
+        return pa.array(texts, pa.string())
 
     return encoded.withColumn("text", spell(ids_col))

@@ -13,8 +13,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm import (exact_dedup, line_dedup, near_dedup, phrase_index, quality, repeated_passages, segmentation,
-                        token_wavelet, toxicity, wordpiece_lengths)
+from rillet.llm import (exact_dedup, line_dedup, near_dedup, phrase_index, quality, queries, repeated_passages,
+                        segmentation, token_wavelet, toxicity, wordpiece_lengths)
 from rillet.llm.wordhash import mix, words_of
 
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -231,6 +231,13 @@ def test_sampled_segmentations_are_distinct_and_decode(docs, texts, empty):
     assert segmentation.sample_segmentations(empty, PIECES).count() == 0
 
 
+def test_stored_documents_are_encoded_and_decoded(spark, docs, texts, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.sampled_segmentations(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in rows} == set(texts)
+    assert all(r.text_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest() for r in rows)
+
+
 def test_samples_follow_the_distribution():
     n = 20000
     first, second = segmentation.sampler(PIECES, 0.5).sample(pa.array(["ab"] * n), mix(np.arange(n, dtype=np.uint64)), 2)
