@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import (exact_dedup, line_dedup, near_dedup, phrase_index, quality, repeated_passages,
-                        segmentation, token_wavelet, toxicity, wordpiece_lengths)
+from rillet.llm import (collocations, exact_dedup, line_dedup, merkle, near_dedup, phrase_index, quality,
+                        repeated_passages, segmentation, token_wavelet, toxicity, url_filter, wordpiece_lengths)
 from rillet.llm.tables import table
 from rillet.session import run_dir
 
@@ -86,3 +86,36 @@ def sampled_segmentations(spark: SparkSession, tables: str) -> DataFrame:
 def shared_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of fifty or more words that documents share with each other."""
     return repeated_passages.repeated_passages(table(spark, tables, "documents"))
+
+
+def tamper_check(spark: SparkSession, tables: str) -> DataFrame:
+    """Digest and proof of every document, and whether a copy that lost the line breaks of every
+    second document still leads to the published root."""
+    docs = table(spark, tables, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    copy = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", merkle.record_digest(*docs.columns).alias("leaf"),
+                         merkle.record_digest(*docs.columns[:-1], copy).alias("copy"))
+    proven = merkle.manifest(leaves, "source", ["doc_id"])
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(F.flatten("proof.siblings"), ""), 256).alias("proof_sha256"),
+        merkle.fold(F.col("copy"), F.col("proof")).alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+URL_RULES = [url_filter.Rule.parse("block", "net/"), url_filter.Rule.parse("allow", "example.net/en/"),
+             url_filter.Rule.parse("block", "example.com/de/"), url_filter.Rule.parse("allow", "org/fr/")]
+
+
+def judged_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether to allow or block every page: by rule, or by trees that learnt from the ruled ones."""
+    host, path = url_filter.host_and_path(F.col("url"))
+    pages = table(spark, tables, "pages").select("page_id", "url", host.alias("host"), path.alias("path"))
+    rule, ruled = url_filter.longest_rule(F.col("host"), F.col("path"), URL_RULES)
+    pages = pages.withColumns({"rule": rule, "ruled": ruled})
+    score = url_filter.trained_filter(pages.where("ruled is not null").select("url", (F.col("ruled") == "block").cast("int").alias("label")))
+    learnt = F.when(F.col("block_score") >= 0.5, "block").otherwise("allow")
+    return score(pages).select("page_id", "host", "path", "rule", F.coalesce("ruled", learnt).alias("verdict"), "block_score")
+
+
+def common_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The phrases of two to five words in each language that occur together most tellingly."""
+    return collocations.collocations(table(spark, tables, "documents"))
