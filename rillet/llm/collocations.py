@@ -26,6 +26,7 @@ BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATOR = BREAK.copy()
 SEPARATOR[[0x20, 0x09]] = True
 TRIE_PHRASES = 2_000_000  # phrases in one broadcast trie; more are counted in further passes
+SLICE_BYTES = 512 << 10  # text that a worker holds at a time
 HASH_BITS = 24  # size of the broadcast table that marks the hashes of frequent phrases
 UNKNOWN_LANGUAGE = "und"
 
@@ -126,7 +127,7 @@ def read_text(piece: pa.RecordBatch) -> Text:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every distinct word of some texts, with its language and how often it occurs."""
     for batch in batches:
-        for piece in slices(batch):
+        for piece in slices(batch, limit=SLICE_BYTES):
             text = read_text(piece)
             keys, at, n = np.unique(text.key, return_index=True, return_counts=True)
             lengths = text.ends[at] - text.starts[at]
@@ -138,67 +139,63 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_longer(trie, likely):
-    """Every distinct phrase that is a phrase of the trie and one more word, where its last
-    words may be frequent too, and how often it occurs."""
+    """Every distinct phrase that is a phrase of the trie (``head``) and one more word
+    (``last``), where its last words may be frequent too, and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, depth = trie.value, trie.value.depth
         for batch in batches:
-            for piece in slices(batch):
+            for piece in slices(batch, limit=SLICE_BYTES):
                 text = read_text(piece)
                 at, head = known.accepted(text.key, text.part)
                 goes_on = at + depth < len(text.key)
                 at, head = at[goes_on], head[goes_on]
-                rest = phrase_ids(text.key, depth)[at + 1]
-                fits = (text.part[at + depth] == text.part[at]) & likely.value[_slot(rest)]
+                fits = (text.part[at + depth] == text.part[at]) & likely.value[_slot(combine(text.key, depth)[at + 1])]
                 at, head = at[fits], head[fits]
-                whole = phrase_ids(text.key, depth + 1)[at]
-                ids, first, phrase = np.unique(whole, return_index=True, return_inverse=True)
+                _, first, phrase = np.unique(combine(text.key, depth + 1)[at], return_index=True, return_inverse=True)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(ids.view(np.int64)), pa.array(head[first]), pa.array(text.key[at[first] + depth].view(np.int64)),
-                    pa.array(np.bincount(phrase, minlength=len(ids)))], ["id", "head", "last", "n"])
+                    pa.array(head[first]), pa.array(text.key[at[first] + depth].view(np.int64)),
+                    pa.array(np.bincount(phrase, minlength=len(first)))], ["head", "last", "n"])
 
     return run
 
 
-def phrase_ids(words: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit id of every run of ``size`` words; that of a single word is its key."""
-    return words if size == 1 else combine(words, size)
-
-
 def _slot(ids: np.ndarray) -> np.ndarray:
     return (ids >> np.uint64(64 - HASH_BITS)).astype(np.int64)
 
 
-def _phrases(level: DataFrame, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word keys and ids of one part of a level's phrases, which fits one trie."""
-    table = level.where(F.pmod("id", F.lit(parts)) == part).select("id", "keys").toArrow()
-    ids = table.column("id").to_numpy()
-    keys = table.column("keys").combine_chunks().flatten().to_numpy() if len(ids) else np.zeros(0, np.int64)
-    return keys.view(np.uint64).reshape(len(ids), -1), ids
+def _phrases(level: DataFrame, size: int, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word keys (a row per phrase) and numbers of one part of a level's phrases, which fits one trie."""
+    table = level.where(F.pmod(F.xxhash64("keys"), F.lit(parts)) == part).select("id", "keys").toArrow()
+    keys = np.concatenate([np.zeros(0, np.int64), *[chunk.flatten().to_numpy() for chunk in table.column("keys").chunks]])
+    return keys.view(np.uint64).reshape(-1, size), table.column("id").to_numpy()
 
 
-def _next_level(texts: DataFrame, level: DataFrame, words: DataFrame, min_count: int) -> DataFrame | None:
-    """The frequent phrases that are one word longer than those of ``level``."""
+def _next_level(texts: DataFrame, level: DataFrame, size: int, words: DataFrame, min_count: int) -> DataFrame | None:
+    """The frequent phrases of one word more than those of ``level``, which have ``size`` words."""
     context = texts.sparkSession.sparkContext
     parts = -(-level.count() // TRIE_PHRASES)
     likely = np.zeros(1 << HASH_BITS, bool)
     for part in range(parts):
-        likely[_slot(_phrases(level, part, parts)[1].view(np.uint64))] = True
+        likely[_slot(combine(_phrases(level, size, part, parts)[0].ravel(), size)[::size])] = True
     shared, found = context.broadcast(likely), None
     for part in range(parts):
-        keys, ids = _phrases(level, part, parts)
+        keys, ids = _phrases(level, size, part, parts)
         if len(ids):
-            counts = (texts.mapInArrow(_count_longer(context.broadcast(Trie(keys, ids)), shared), "id long, head long, last long, n long")
-                      .groupBy("id").agg(F.first("head").alias("head"), F.first("last").alias("last"), F.sum("n").alias("n"))
-                      .where(F.col("n") >= min_count))
+            counts = (texts.mapInArrow(_count_longer(context.broadcast(Trie(keys, ids)), shared), "head long, last long, n long")
+                      .groupBy("head", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
             counts = reliable_checkpoint(counts)
             found = counts if found is None else found.union(counts)
     if found is None:
         return None
     heads = level.select("lang", F.col("id").alias("head"), F.col("keys").alias("before"), F.col("words").alias("spelled"))
-    return reliable_checkpoint(found.join(heads, "head").join(words.select(F.col("key").alias("last"), "word"), "last").select(
-        "lang", "id", F.concat("before", F.array("last")).alias("keys"), F.concat("spelled", F.array("word")).alias("words"), "n"))
+    return _numbered(found.join(heads, "head").join(words.select(F.col("key").alias("last"), "word"), "last").select(
+        "lang", F.concat("before", F.array("last")).alias("keys"), F.concat("spelled", F.array("word")).alias("words"), "n"))
+
+
+def _numbered(phrases: DataFrame) -> DataFrame:
+    """Phrases with a number each, stored so that the numbers stay."""
+    return reliable_checkpoint(phrases.withColumn("id", F.monotonically_increasing_id()))
 
 
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000, absorb_percent: int = 100,
@@ -221,11 +218,11 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     counted = reliable_checkpoint(texts.mapInArrow(_count_words, "lang string, word string, key long, n long")
                                   .groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("n").alias("n")))
     totals = reliable_checkpoint(counted.groupBy("lang").agg(F.sum("n").alias("total")))
-    words = reliable_checkpoint(counted.where(F.col("n") >= min_count))
-    level = words.select("lang", F.col("key").alias("id"), F.array("key").alias("keys"), F.array("word").alias("words"), "n")
+    words = counted.where(F.col("n") >= min_count)
+    level = _numbered(words.select("lang", F.array("key").alias("keys"), F.array("word").alias("words"), "n"))
     levels = [level]
     while level is not None and len(levels) < max_words:
-        level = _next_level(texts, level, words, min_count)
+        level = _next_level(texts, level, len(levels), words, min_count)
         if level is not None:
             levels.append(level)
     every = levels[0]
