@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
@@ -156,8 +156,9 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
     Each round takes pivots out of every bucket and compares them with its members of other
     components. A bucket is done once its remaining members are in one component. The first
     pivot is the member that shares most with others, such as the original of many edited
-    copies; later rounds take up to sixteen times as many pivots each, mostly from outside
-    the bucket's largest component, so that few rounds are left for unlike members.
+    copies. Before each later round, members leave that cannot be similar to any other one
+    left. Rounds take up to sixteen times as many pivots each, mostly from outside the
+    bucket's largest component, so that few rounds are left for unlike members.
     """
     buckets = (classes.select("id", "right", F.posexplode("left").alias("i", "a"))
                .select("id", "i", "a", F.posexplode("right").alias("j", "b"))
@@ -165,22 +166,27 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = reliable_checkpoint(buckets.join(shared, "key"))
     weights = met.groupBy("id").agg(F.sum("members").alias("weight"))
-    members = reliable_checkpoint(met.join(weights, "id").select("key", "id", "weight"))
+    # No more than ``common`` shingles of a member are in other members.
+    sizes = classes.select("id", F.col("n_shingles").alias("n"), F.col("n_shingles").alias("common"))
+    members = reliable_checkpoint(met.join(weights, "id").join(sizes, "id").select("key", "id", "weight", "n", "common"))
     compared = reliable_checkpoint(texts.join(classes.select("id", "version").join(weights, "id"), ["id", "version"]).select("id", "text"))
     found = tested = component = None
     for turn in count():
         placed = members.withColumn("component", F.col("id")) if component is None else (
             members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        mixed = (placed.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-                 .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("largest")).where("components > 1"))
-        slot = F.when(F.col("component") == F.col("largest.component"), 0).otherwise(
+        members = _undecided(placed)
+        if turn:
+            members = _within_reach(members, compared, size, percent)
+            if members.isEmpty():
+                return found
+        slot = F.when(F.col("component") == F.col("largest"), 0).otherwise(
             F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16 ** min(turn, 10))))
-        members = reliable_checkpoint(placed.join(mixed, "key").select("key", "id", "weight", "component", slot.alias("slot")))
-        if turn and members.isEmpty():
-            return found
-        pivots = (members.groupBy("key", "slot").agg(F.max(F.struct("weight", "id", "component")).alias("top"))
-                  .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of")))
-        pairs = (members.join(pivots, "key").where("component != of")
+        pivots = (members.groupBy("key", slot.alias("slot"))
+                  .agg(F.max(F.struct("weight", "id", "component", "n", "common")).alias("top"))
+                  .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of"), F.col("top.n").alias("pivot_n"),
+                          F.col("top.common").alias("pivot_common")))
+        may_link = _may_reach(F.least("common", "pivot_common"), F.col("n"), F.col("pivot_n"), percent)
+        pairs = (members.join(pivots, (members["key"] == pivots["key"]) & (F.col("component") != F.col("of")) & may_link)
                  .groupBy(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
                  .agg(F.max(F.struct("weight", "id", "pivot")).alias("pair")).select("low", "high", "pair.id", "pair.pivot"))
         pairs = reliable_checkpoint(pairs if tested is None else pairs.join(tested, ["low", "high"], "left_anti"))
@@ -190,7 +196,50 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
             component = components(found)
         tested = pairs.select("low", "high") if tested is None else tested.union(pairs.select("low", "high"))
         members = (members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-                   .select("key", "id", "weight"))
+                   .select("key", "id", "weight", "n", "common"))
+
+
+def _may_reach(common: Column, n: Column, other: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``other`` shingles can be similar enough with ``common`` in both."""
+    return 100 * common >= percent * (n + other - common)
+
+
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components; ``largest`` is the one with most members."""
+    mixed = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+             .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("most")).where("components > 1"))
+    return reliable_checkpoint(members.drop("largest").join(mixed.select("key", F.col("most.component").alias("largest")), "key"))
+
+
+def _shingles(size: int):
+    """A row for every distinct shingle of every text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, limit=SLICE_BYTES):
+                shingles, at = shingle_sets(piece.column("text"), size)
+                ids = np.repeat(piece.column("id").to_numpy(), np.diff(at))
+                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingles.view(np.int64))], ["id", "shingle"])
+
+    return run
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The members that may be similar to another one of their bucket.
+
+    What a member shares with others is at most its shingles that some other member has. If
+    that is too little even for the smallest set in the bucket, the member leaves, which may
+    in turn raise the smallest size.
+    """
+    own = (texts.join(members.select("id").distinct(), "id").mapInArrow(_shingles(size), "id long, shingle long")
+           .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
+           .groupBy("id").agg(F.count("*").alias("own")))
+    members = members.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
+    for _ in range(3):
+        smallest = members.groupBy("key").agg(F.min("n").alias("smallest"))
+        members = reliable_checkpoint(members.join(smallest, "key").where(
+            _may_reach(F.col("common"), F.col("n"), F.greatest("smallest", "common"), percent)).drop("smallest"))
+    return _undecided(members)
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
