@@ -24,6 +24,7 @@ from rillet.operators import (
     spelling_variants,
     top_n_per_group,
 )
+from rillet.session import reliable_checkpoint
 from rillet.sources import load_table
 
 
@@ -35,6 +36,80 @@ def _nonnull(df: DataFrame, *cols: str) -> DataFrame:
     return df.where(cond)
 
 
+# --- comparing cities and months -------------------------------------------------------------
+
+CITIES_PER_BLOCK = 256
+
+
+def lookalike_cities(purchases: DataFrame, k: int = 5) -> DataFrame:
+    """For each city the ``k`` cities with the most similar mix of categories, by the cosine of
+    their sales counts per category (rounded to 6 places, ties by city).
+
+    Every city meets all others in blocks of :data:`CITIES_PER_BLOCK`. The ``k`` best of a block
+    are chosen where the block is read, so the pairs themselves are never rows.
+    """
+    per_raw = _nonnull(purchases, "city", "category").groupBy("city", "category").agg(F.count("*").alias("n"))
+    mix = (per_raw.groupBy(name_key("city", compose=True).alias("city_key"), name_key("category").alias("category"))
+           .agg(F.sum("n").alias("n")))
+    categories = mix.agg(F.sort_array(F.collect_set("category"))).scalar()
+    counts = F.map_from_entries(F.collect_list(F.struct("category", "n")))
+    cities = reliable_checkpoint(mix.groupBy("city_key").agg(counts.alias("counts")).withColumn("categories", categories).select(
+        "city_key", F.transform("categories", lambda c: F.coalesce(F.try_element_at("counts", c), F.lit(0))).alias("sold")))
+    dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0).cast("long"), lambda total, x: total + x)
+    cities = cities.withColumn("norm", dot(F.col("sold"), F.col("sold")))
+    blocks = -(-cities.count() // CITIES_PER_BLOCK)
+    block = F.pmod(F.xxhash64("city_key"), F.lit(max(blocks, 1)))
+    others = cities.groupBy(block.alias("block")).agg(F.collect_list(F.struct("city_key", "sold", "norm")).alias("others"))
+    meetings = cities.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(max(blocks, 1) - 1)).cast("array<bigint>"))).join(others, "block")
+    similar = F.transform(F.filter("others", lambda o: o["city_key"] != F.col("city_key")), lambda o: F.struct(
+        (-F.round(dot(F.col("sold"), o["sold"]) / F.sqrt(F.col("norm").cast("double") * o["norm"]), 6)).alias("distance"),
+        o["city_key"].alias("similar_city"), (dot(F.col("sold"), o["sold"]) > 0).alias("shares")))
+    best = F.slice(F.sort_array(F.filter(similar, lambda s: s["shares"])), 1, k)
+    found = meetings.select("city_key", F.explode(best).alias("other")).select("city_key", "other.similar_city", (-F.col("other.distance")).alias("similarity"))
+    return top_n_per_group(found, ["city_key"], [F.desc("similarity"), F.asc("similar_city")], k, "position").select(
+        "city_key", "position", "similar_city", "similarity")
+
+
+def city_daily_anomalies(purchases: DataFrame, days: int = 28, spreads: float = 3.0) -> DataFrame:
+    """Days on which a city's revenue lies more than ``spreads`` standard deviations from its
+    mean over the ``days`` days before. Days without sales count with a revenue of 0."""
+    amount = F.when(~F.isnan("amount"), F.col("amount"))
+    per_raw = _nonnull(purchases, "city", "sale_date").groupBy("city", "sale_date").agg(F.sum(amount).alias("amount"))
+    # Rounding makes days equal whose amounts were only added in another order.
+    daily = (per_raw.groupBy(name_key("city", compose=True).alias("city_key"), "sale_date")
+             .agg(F.round(F.coalesce(F.sum("amount"), F.lit(0.0)), 6).alias("revenue")))
+    daily = reliable_checkpoint(daily)
+    calendar = daily.groupBy("city_key").agg(F.sequence(F.min("sale_date"), F.max("sale_date")).alias("days")).select(
+        "city_key", F.explode("days").alias("sale_date"))
+    series = calendar.join(daily, ["city_key", "sale_date"], "left").withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    before = Window.partitionBy("city_key").orderBy("sale_date").rowsBetween(-days, -1)
+    varies = F.min("revenue").over(before) < F.max("revenue").over(before)
+    levels = series.withColumns({"known": F.count("*").over(before), "varies": varies, "level": F.avg("revenue").over(before),
+                                 "spread": F.stddev_pop("revenue").over(before)})
+    return (levels.where((F.col("known") == days) & F.col("varies") & (F.abs(F.col("revenue") - F.col("level")) > spreads * F.col("spread")))
+            .select("city_key", "sale_date", "revenue", "level", ((F.col("revenue") - F.col("level")) / F.col("spread")).alias("deviation")))
+
+
+def revenue_bridge(purchases: DataFrame) -> DataFrame:
+    """Each month's change in revenue per category, split into three effects that add up to it:
+    more or fewer sales overall, a shift between categories, and larger or smaller amounts."""
+    used = _nonnull(purchases, "sale_date", "category", "amount").where(~F.isnan("amount"))
+    monthly = reliable_checkpoint(used.groupBy("category", F.trunc("sale_date", "month").alias("month")).agg(
+        F.count("*").alias("n"), F.sum("amount").alias("r")).groupBy(name_key("category").alias("category_key"), "month").agg(
+        F.sum("n").alias("n"), F.sum("r").alias("r")))
+    # A month's figures stand once as its own and once as those before the next month.
+    sides = monthly.select("category_key", "month", F.col("n").alias("n1"), F.col("r").alias("r1"), F.lit(0).alias("n0"), F.lit(0.0).alias("r0")).union(
+        monthly.select("category_key", F.add_months("month", 1), F.lit(0), F.lit(0.0), "n", "r"))
+    pairs = sides.groupBy("category_key", "month").agg(*[F.sum(c).alias(c) for c in ("n1", "r1", "n0", "r0")])
+    months = pairs.groupBy("month").agg(F.sum("n1").alias("all1"), F.sum("n0").alias("all0")).where("all1 > 0 and all0 > 0")
+    known = F.col("n0") > 0
+    return pairs.join(months, "month").select(
+        "month", "category_key", (F.col("r1") - F.col("r0")).alias("revenue_change"),
+        F.when(known, F.expr("(all1 - all0) * r0 / all0")).otherwise(0.0).alias("volume_effect"),
+        F.when(known, F.expr("(n1 - n0 * all1 / all0) * r0 / n0")).otherwise(F.col("r1")).alias("mix_effect"),
+        F.when(known, F.expr("r1 - n1 * r0 / n0")).otherwise(0.0).alias("ticket_effect"))
+
+
 # --- totals and profiles -------------------------------------------------------------------
 
 def category_totals(purchases: DataFrame) -> DataFrame:
@@ -475,3 +550,21 @@ def sales_amount_outliers(spark: SparkSession, tables: str) -> DataFrame:
     Category statistics are computed in one aggregate and joined back as a sized lookup, from
     the ``purchases`` table in ``tables``."""
     return amount_outliers(_purchases(spark, tables))
+
+
+def sales_lookalike_cities(spark: SparkSession, tables: str) -> DataFrame:
+    """For each city the five cities that sell the most similar mix of categories, from the
+    ``purchases`` table in ``tables``."""
+    return lookalike_cities(_purchases(spark, tables))
+
+
+def sales_city_daily_anomalies(spark: SparkSession, tables: str) -> DataFrame:
+    """Days on which a city's revenue deviates strongly from its own level of the last 28 days,
+    from the ``purchases`` table in ``tables``."""
+    return city_daily_anomalies(_purchases(spark, tables))
+
+
+def sales_revenue_bridge(spark: SparkSession, tables: str) -> DataFrame:
+    """Each month's change in revenue per category, split into volume, mix and ticket effects,
+    from the ``purchases`` table in ``tables``."""
+    return revenue_bridge(_purchases(spark, tables))

@@ -240,6 +240,6 @@ def parquet_round_trip(spark: SparkSession, tables: str) -> DataFrame:
 def overwrite_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Revenue per category written twice to the same place; only the second write remains."""
     target = run_dir(spark, "overwrite_sink")
-    write_parquet(revenue_per_category(spark, tables), target)
+    write_parquet(revenue_per_category(spark, tables).withColumn("revenue", F.lit(0.0)), target)
     write_parquet(revenue_per_category(spark, tables), target)
     return spark.read.parquet(target)

@@ -101,6 +101,69 @@ def risk_by_year(risk: DataFrame) -> DataFrame:
     return sort_by(frequency(risk, ["year"], "n_records"), "year")
 
 
+# --- changes of level and comparable totals --------------------------------------------------
+
+def depletion_breakpoint(water: DataFrame, min_part: int = 5) -> DataFrame:
+    """The year in which each country's groundwater depletion moved to another level.
+
+    A year's value is the mean of its distinct valid values. Of all cuts that leave at least
+    ``min_part`` years on either side, the one with the smallest squared error around the two
+    means counts, the earliest on ties. Running sums of values and squares give the error of
+    every cut in one pass. ``explained`` is the share of the series' variation that the two
+    levels explain. Constant and shorter series are left out.
+    """
+    valid = water.where(F.col("country").isNotNull() & F.col("year").isNotNull() & _finite("groundwater_depletion")
+                        & (F.col("groundwater_depletion") >= 0))
+    yearly = (valid.groupBy(name_key("country").alias("country_key"), "year", "groundwater_depletion").agg(F.lit(1))
+              .groupBy("country_key", "year").agg(F.avg("groundwater_depletion").alias("value")))
+    country = Window.partitionBy("country_key")
+    past = country.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    # Values are taken from the country's mean, which keeps the sums of squares accurate.
+    moved = yearly.withColumns({"mean": F.avg("value").over(country), "varies": F.min("value").over(country) < F.max("value").over(country)})
+    moved = moved.where("varies").withColumn("v", F.col("value") - F.col("mean"))
+    sums = moved.withColumns({
+        "n0": F.count("v").over(past), "s0": F.sum("v").over(past), "q0": F.sum(F.col("v") * F.col("v")).over(past),
+        "n": F.count("v").over(country), "s": F.sum("v").over(country), "q": F.sum(F.col("v") * F.col("v")).over(country)})
+    cuts = sums.where((F.col("n0") >= min_part) & (F.col("n") - F.col("n0") >= min_part)).withColumns({
+        "n1": F.col("n") - F.col("n0"), "s1": F.col("s") - F.col("s0"), "q1": F.col("q") - F.col("q0")})
+    error = F.col("q0") - F.col("s0") * F.col("s0") / F.col("n0") + F.col("q1") - F.col("s1") * F.col("s1") / F.col("n1")
+    left = error / F.col("q")
+    # Rounding makes cuts tie that differ only in the last digits of their sums.
+    best = cuts.groupBy("country_key").agg(F.min(F.struct(
+        F.round(left, 10).alias("rounded"), F.col("year").alias("break_year"), (F.col("mean") + F.col("s0") / F.col("n0")).alias("level_before"),
+        (F.col("mean") + F.col("s1") / F.col("n1")).alias("level_after"), (1 - left).alias("explained"))).alias("cut"))
+    return best.select("country_key", "cut.break_year", "cut.level_before", "cut.level_after", "cut.explained")
+
+
+def like_for_like_trend(water: DataFrame, first_year: int = 2000) -> DataFrame:
+    """Growth of world consumption over the countries reported in both of two successive years.
+
+    ``plain_growth`` compares all countries of each year, so it moves when a country is missing;
+    ``growth`` does not. ``chained_index`` is 100 in ``first_year`` and follows ``growth`` until
+    a year has none.
+    """
+    valid = water.where(F.col("country").isNotNull() & F.col("year").isNotNull() & _finite("total_consumption")
+                        & (F.col("total_consumption") >= 0))
+    per = valid.groupBy(name_key("country").alias("country_key"), "year").agg(F.max("total_consumption").alias("now"))
+    order = Window.partitionBy("country_key").orderBy("year")
+    before = F.when(F.lag("year").over(order) == F.col("year") - 1, F.lag("now").over(order))
+    years = (per.withColumn("before", before).groupBy("year").agg(
+        F.count("before").alias("n_matched"), F.sum(F.when(F.col("before").isNotNull(), F.col("now"))).alias("matched"),
+        F.sum("before").alias("matched_before"), F.sum("now").alias("total")))
+    in_order = Window.orderBy("year")  # one row per year
+    total_before = F.when(F.lag("year").over(in_order) == F.col("year") - 1, F.lag("total").over(in_order))
+    growth = F.try_divide("matched", "matched_before") - 1
+    years = years.select("year", "n_matched", growth.alias("growth"), (F.try_divide(F.col("total"), total_before) - 1).alias("plain_growth"))
+    later = F.col("year") > first_year
+    unbroken = (F.max(F.when(F.col("year") == first_year, 1)).over(in_order) == 1) & (
+        F.count_if(later & F.col("growth").isNull()).over(in_order) == 0) & (F.col("year") >= first_year)
+    # A total loss makes the factor 0, and the index with it.
+    factor = F.when(later, F.col("growth") + 1).otherwise(1.0)
+    lost = F.count_if(factor == 0).over(in_order) > 0
+    chained = F.when(lost, 0.0).otherwise(100 * F.exp(F.sum(F.when(factor > 0, F.log(factor))).over(in_order)))
+    return years.withColumn("chained_index", F.when(unbroken, chained))
+
+
 # --- duplicates, revisions and validation ---------------------------------------------------
 
 def exact_duplicates(water: DataFrame) -> DataFrame:
@@ -614,3 +677,15 @@ def water_country_key_panel_rollup(spark: SparkSession, tables: str) -> DataFram
 def water_consumption_inequality(spark: SparkSession, tables: str) -> DataFrame:
     """:func:`consumption_inequality` of the ``water_usage`` table in ``tables``."""
     return consumption_inequality(_water(spark, tables))
+
+
+def water_depletion_breakpoint(spark: SparkSession, tables: str) -> DataFrame:
+    """The year in which each country's groundwater depletion moved to another level, from the
+    ``water_usage`` table in ``tables``."""
+    return depletion_breakpoint(load_table(spark, tables, "water_usage"))
+
+
+def water_like_for_like_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """World consumption growth over countries reported in both of two successive years, from the
+    ``water_usage`` table in ``tables``."""
+    return like_for_like_trend(load_table(spark, tables, "water_usage"))

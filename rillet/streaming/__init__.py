@@ -7,13 +7,15 @@ stopped without losing or repeating input.
 
 from rillet.streaming.ingest import ingest_export_files, ingest_water_files
 from rillet.streaming.merge import current_totals, merge_category_totals, merge_files_batch
+from rillet.streaming.sales_feed import load_sales_feed
 from rillet.streaming.totals import (
     latest_per_key,
     stream_category_totals,
     stream_daily_revenue,
 )
+from rillet.streaming.water_refresh import refresh_water_panel
 
 __all__ = [
-    "current_totals", "ingest_export_files", "ingest_water_files", "latest_per_key",
-    "merge_category_totals", "merge_files_batch", "stream_category_totals", "stream_daily_revenue",
+    "current_totals", "ingest_export_files", "ingest_water_files", "latest_per_key", "load_sales_feed",
+    "merge_category_totals", "merge_files_batch", "refresh_water_panel", "stream_category_totals", "stream_daily_revenue",
 ]

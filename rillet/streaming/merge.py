@@ -18,13 +18,13 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from rillet.session import reliable_checkpoint
 from rillet.sources import strict_records
+from rillet.streaming.common import read_store
 
 
 TOTALS_SCHEMA = StructType([
@@ -48,14 +48,7 @@ def _log_path(store: str) -> str:
 
 
 def _read_log(spark: SparkSession, store: str) -> DataFrame:
-    path = _log_path(store)
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        # No merge has been committed yet.
-        return spark.createDataFrame([], LOG_SCHEMA)
+    return read_store(spark, _log_path(store), LOG_SCHEMA)
 
 
 def _current(spark: SparkSession, store: str) -> tuple[int, DataFrame]:
@@ -99,8 +92,9 @@ def merge_category_totals(spark: SparkSession, store: str, lines: DataFrame) ->
     log = _read_log(spark, store).select(F.col("source_file").alias("file"), "first_line", "last_line")
     merged_before = ((F.col("source_file") == F.col("file"))
                      & F.col("line_id").between(F.col("first_line"), F.col("last_line")))
-    # Pinned before the log changes, so the set of lines cannot shift under the merge.
-    new_lines = reliable_checkpoint(lines.join(log, merged_before, "left_anti"))
+    # Pinned before the log changes, so the set of lines cannot shift under the merge. A file
+    # may also arrive twice in one batch.
+    new_lines = reliable_checkpoint(lines.join(log, merged_before, "left_anti").dropDuplicates(["source_file", "line_id"]))
     runs = reliable_checkpoint(_line_runs(new_lines))
     n_files = runs.select("source_file").distinct().count()
     if n_files == 0:

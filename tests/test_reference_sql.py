@@ -8,12 +8,12 @@ import os
 import duckdb
 import pytest
 
-from rillet.plans import export_lines, sales, steps, water
+from rillet.plans import export_lines, sales, steps, stores, water
 from rillet.plans.reference_sql import reference_queries
 from tests.compare import diff_rows
 
 TABLES = ("purchase_lines", "purchases", "water_usage", "water_csv_lines")
-REPORTS = {name: getattr(mod, name) for mod in (sales, export_lines, water, steps)
+REPORTS = {name: getattr(mod, name) for mod in (sales, export_lines, water, steps, stores)
            for name in reference_queries() if hasattr(mod, name)}
 
 
