@@ -80,9 +80,12 @@ def drop_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     dropped = (keyed.join(common, "key").groupBy("doc", "version")
                .agg(F.flatten(F.collect_list("places")).alias("_dropped"))
                .select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), "_dropped"))
-    same = F.col(id_col).cast("string").eqNullSafe(F.col("_doc")) & (version == F.col("_version"))
-    rebuilt = docs.join(dropped, same, "left").withColumn("_new", _rebuild(F.col(text_col), F.col("_dropped")))
-    new = {text_col: "_new.text", "n_lines": "_new.n_lines", "n_dropped": "_new.n_dropped"}
+    # The names of the documents' own columns are free, so each side is named.
+    own = lambda c: F.col(f"_docs.`{c}`")
+    same = own(id_col).cast("string").eqNullSafe(F.col("_lines._doc")) & (F.xxhash64(own(text_col)) == F.col("_lines._version"))
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    return rebuilt.select(*[F.col(new[c]).alias(c) if c in new else F.col(c) for c in names],
+    rebuilt = docs.alias("_docs").join(dropped.alias("_lines"), same, "left").select(
+        *[own(c).alias(f"c{i}") for i, c in enumerate(names) if c != text_col],
+        _rebuild(own(text_col), F.col("_lines._dropped")).alias("_new"))
+    return rebuilt.select(*[F.col("_new.text" if c == text_col else f"c{i}").alias(c) for i, c in enumerate(names)],
                           "_new.n_lines", "_new.n_dropped")

@@ -79,8 +79,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, max_labelled: int =
     sample = (labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).cast("double").alias("label"))
               .orderBy(F.xxhash64("labelled"), "labelled").limit(max_labelled))
-    chosen = docs.join(reliable_checkpoint(sample), F.col(id_col) == F.col("labelled")).select(
-        "labelled", "label", F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("labelled"), F.col(text_col).alias("text"))
+    chosen = texts.join(reliable_checkpoint(sample), "labelled").select("labelled", "label", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

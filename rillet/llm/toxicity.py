@@ -93,8 +93,8 @@ def fit(docs: DataFrame, grades: DataFrame, grade_col: str = "grade", max_labell
     sample = (grades.where(F.col(grade_col).isNotNull() & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("graded")).agg(F.max(grade_col).cast("int").alias("grade"))
               .orderBy(F.xxhash64("graded"), "graded").limit(max_labelled))
-    chosen = docs.join(reliable_checkpoint(sample), F.col(id_col) == F.col("graded")).select(
-        "graded", "grade", F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("graded"), F.col(text_col).alias("text"))
+    chosen = texts.join(reliable_checkpoint(sample), "graded").select("graded", "grade", "text")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,9 +128,9 @@ def marker_grades(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     2 for toxic texts with more marker words than the average toxic text, else 1. Markers
     are words at least twenty times as frequent among toxic as among other labelled texts
     and found in two percent of the toxic ones."""
-    split = F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+")
+    texts = docs.select(id_col, F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+").alias("split"))
     marked = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).alias("toxic"))
-    words = reliable_checkpoint(docs.join(marked, id_col).select(id_col, "toxic", F.explode(split).alias("word"))
+    words = reliable_checkpoint(texts.join(marked, id_col).select(id_col, "toxic", F.explode("split").alias("word"))
                                 .groupBy(id_col, "toxic", "word").agg(F.count("*").alias("n")).where("word != ''")
                                 .where(F.col("toxic").isNotNull()))
     totals = marked.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))

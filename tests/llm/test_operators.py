@@ -282,3 +282,16 @@ def test_marker_grades(spark):
     got = {r.doc_id: r.grade for r in toxicity.marker_grades(df.drop("toxic"), df.select("doc_id", "toxic")).collect()}
     assert got == {i: 0 if i % 2 == 0 else 1 + (i % 4 == 3) for i in range(80)}
     assert df.where(F.col("toxic").isNull()).count() == 0
+
+
+def test_columns_of_any_name_may_stand_beside_the_texts(spark):
+    rows = [(i, f"some words of text {i}\nshared line", "x", "x", "x", "x", "x", "x", "x") for i in range(12)]
+    names = ["label", "labelled", "grade", "graded", "toxic", "_doc", "dotted.name"]
+    df = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"`{n}` string" for n in names))
+    labels = df.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("mark"))
+    assert len(quality.fit(df, labels, "mark").labels) == 12
+    assert toxicity.marker_grades(df, labels, "mark").count() == 12
+    assert len(toxicity.fit(df, labels, "mark").thresholds) == 1
+    kept = line_dedup.drop_common_lines(df)
+    assert kept.columns == [*df.columns, "n_lines", "n_dropped"]
+    assert {(r.text, r.n_dropped, r["dotted.name"]) for r in kept.collect()} == {(f"some words of text {i}", 1, "x") for i in range(12)}
