@@ -15,7 +15,6 @@ from rillet.functions.numbers import (
     round_half_up,
 )
 from rillet.functions.text import (
-    blank_to_null,
     field,
     name_key,
     nfc,
@@ -28,7 +27,7 @@ from rillet.functions.text import (
 )
 
 __all__ = [
-    "blank_to_null", "field", "is_decimal_number", "is_integer_text", "is_lenient_number",
+    "field", "is_decimal_number", "is_integer_text", "is_lenient_number",
     "is_strict_number", "name_key", "nfc", "number_value", "parse_decimal", "parse_double_lenient",
     "parse_double_strict", "parse_integer", "parse_iso_date", "round_cents", "round_half_up",
     "split_csv_cells", "split_fields", "trim_blanks", "trim_line", "unquote", "unquote_cells",

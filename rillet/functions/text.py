@@ -55,11 +55,6 @@ def unquote(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r'^"(.*)"$', "$1")
 
 
-def blank_to_null(c: Column | str) -> Column:
-    """Turn an empty string into NULL."""
-    return F.nullif(_col(c), F.lit(""))
-
-
 def nfc(c: Column | str) -> Column:
     """Unicode NFC composition, evaluated in the JVM by the ICU normaliser that ships with Spark."""
     c = _col(c)

@@ -66,7 +66,7 @@ def run_permissive_sales(spark: SparkSession, source: str, target: str,
     Reports the number of records and the first ``preview_rows`` records (by file path, then
     position in the file), writes the ranked totals as CSV with a header under ``target``,
     replacing older output, and returns the stored file read back.
-    The input is scanned once: the per-category aggregate also counts records, and it is
+    Besides the preview the input is scanned once: the per-category aggregate also counts records, and it is
     pinned in the shared checkpoint folder before both the count and the write read it.
     """
     lines = _read_text(spark, source).select(

@@ -654,7 +654,7 @@ def water_threshold_sensitivity(spark: SparkSession, tables: str) -> DataFrame:
 
 def water_csv_typed(spark: SparkSession, tables: str) -> DataFrame:
     """Typed panel rows from raw CSV lines, keyed by source file and line number, from the
-    ``purchase_lines`` table in ``tables``."""
+    ``water_csv_lines`` table in ``tables``."""
     return csv_typed(_csv_lines(spark, tables))
 
 
@@ -665,7 +665,7 @@ def water_csv_bad_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def water_dataset_shape(spark: SparkSession, tables: str) -> DataFrame:
     """Row count, column count and short column names of the raw CSV data, from the
-    ``purchase_lines`` table in ``tables``."""
+    ``water_csv_lines`` table in ``tables``."""
     return csv_shape(_csv_lines(spark, tables))
 
 
