@@ -6,8 +6,9 @@ independent Gumbel noise to every log-probability and taking the ``k`` largest s
 set of segmentations is the largest perturbed value in it, drawn directly for the set as a
 whole, so the search only opens sets that hold a result.
 
-Pieces never cross a blank or a line break. The lattices of equal units of text are
-therefore built once per batch, and all texts of a batch advance together.
+Words and runs of blanks start a unit of text of their own, as does every line break, and no
+piece of the vocabulary reaches over such a start. The lattices of equal units are therefore
+built once per batch, and all texts of a batch advance together. A unit may be of any length.
 """
 
 from __future__ import annotations
@@ -23,7 +24,6 @@ from pyspark.sql import functions as F
 
 from rillet.llm.wordhash import _tables, mix, ragged, slices, span_hashes, text_bytes
 
-UNIT_BYTES = 64  # longer runs without blanks are cut into units of this size
 SLICE_BYTES = 1 << 18
 DECODED_ROWS = 256  # rows spelled at a time
 BYTE_LOG_PROB = -16.0  # of a piece that stands for a single byte
@@ -51,10 +51,12 @@ class PieceTable:
                 self.byte_ids[value], self.texts[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 text = model.id_to_piece(i).replace(MARK, " ").encode()
-                if b" " not in text[1:] and len(text) <= UNIT_BYTES:
+                if not text.strip(b" ") or b" " not in text[1:]:
                     self.texts[i], ids[text] = text, i
                     logs[i] = -math.log(3 - model.get_score(i))
         self.weights = np.exp(smoothing * logs)
+        self.longest = max(map(len, ids), default=1)
+        self.gain = math.exp(-smoothing * BYTE_LOG_PROB / 2)  # for each byte, so that products stay near 1
         # Every prefix of a piece has an entry, so that a search can stop early; -1: no piece.
         entries = {text[:n]: -1 for text in ids for n in range(1, len(text))} | ids
         raw = np.frombuffer(b"".join(entries), np.uint8)
@@ -116,13 +118,16 @@ class Lattices:
         source = np.repeat(np.arange(n), count)
         self.ends = np.zeros(n + 1, bool)
         self.ends[ends] = True
-        # Weight of all ways from a node to its unit's end, longest distance last.
-        weight = pieces.weights[self.piece] * 32.0 ** (self.target - source)
-        ahead, left = np.ones(n + 1), (stop - np.arange(n)).astype(np.uint8)
+        # Weight of all ways from a node to its unit's end, longest distance last. Only ratios
+        # count, so the nodes still in reach are rescaled before products leave the range of floats.
+        weight = pieces.weights[self.piece] * pieces.gain ** (self.target - source)
+        ahead, left = np.ones(n + 1), stop - np.arange(n)
+        left = left.astype(np.min_scalar_type(int(left.max(initial=0))))  # narrow numbers sort faster
+        block = max(32, pieces.longest)
         by_left = np.argsort(left, kind="stable")
         bounds = np.concatenate([[0], np.cumsum(np.bincount(left))])
         leave = np.zeros(len(weight))
-        for a, b in zip(bounds[:-1], bounds[1:]):
+        for distance, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             these = by_left[a:b]
             if len(these):
                 sizes = self.first[these + 1] - self.first[these]
@@ -133,6 +138,8 @@ class Lattices:
                 sums = np.add.reduceat(mass, at)
                 leave[edges] = mass / np.repeat(sums, sizes)
                 ahead[these] = sums
+                if distance and distance % block == 0:
+                    ahead[these[:, None] + np.arange(block)] /= sums[:, None]
         self.leave = leave
         running = np.cumsum(leave)
         self.upto = running - np.repeat((running - leave)[self.first[:-1]], np.diff(self.first)) if n else running
@@ -180,13 +187,11 @@ class Sampler:
         raw, offsets = np.insert(raw, offsets[:-1], 0x20), offsets + np.arange(n + 1)
         cut = np.zeros(len(raw) + 1, bool)
         cut[offsets] = True
-        cut[:-1] |= (raw == 0x20) | (raw == 0x0A)
+        blank = raw == 0x20
+        cut[:-1] |= raw == 0x0A
+        cut[:-1] |= blank & ~np.append(False, blank[:-1])
         starts = np.flatnonzero(cut)[:-1]
         sizes = np.diff(np.append(starts, len(raw)))
-        if len(sizes) and sizes.max() > UNIT_BYTES:
-            parts = -(-sizes // UNIT_BYTES)
-            starts = np.repeat(starts, parts) + UNIT_BYTES * ragged(np.zeros(len(parts), np.int64), parts)
-            sizes = np.diff(np.append(starts, len(raw)))
         unique, example, unit = np.unique(span_hashes(raw, starts, starts + sizes), return_index=True, return_inverse=True)
         ends = np.cumsum(sizes[example])
         begins = ends - sizes[example]

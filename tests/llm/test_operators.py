@@ -251,6 +251,38 @@ def test_samples_follow_the_distribution():
         assert abs(b.count(ids) / n - after) < 0.015
 
 
+def _total_weight(pieces: dict[bytes, float], raw: bytes) -> float:
+    """Logarithm of the summed weights of all segmentations, adding one byte at a time."""
+    total = [0.0]
+    for end in range(1, len(raw) + 1):
+        total.append(np.logaddexp.reduce([total[end - n] + pieces[raw[end - n:end]] for n in range(1, min(end, 40) + 1)
+                                          if raw[end - n:end] in pieces]))
+    return total[-1]
+
+
+@pytest.mark.parametrize("text", ["https://example.com/" + "archive/of-long_names?page=" * 8, "\u5929\u5730\u7384\u9ec4" * 40,
+                                  "if x:\n        return  y\n" + " " * 90, "\u1e9e" * 150])
+def test_long_runs_are_sampled_whole(text):
+    table, n = segmentation.sampler(PIECES, 0.5).pieces, 400
+    found = segmentation.sampler(PIECES, 0.5).sample(pa.array([text] * n), mix(np.arange(n, dtype=np.uint64)), 1)[0]
+    logs = np.log(table.weights)
+    weights = {bytes([b]): logs[i] for b, i in enumerate(table.byte_ids)}
+    for i, piece in enumerate(table.texts):
+        if piece:  # a byte may also be a piece of its own: both ways count
+            same = i not in table.byte_ids and len(piece) == 1
+            weights[piece] = np.logaddexp(weights[piece], logs[i]) if same else logs[i]
+    total, crossed = _total_weight(weights, b" " + text.encode()), set()
+    for ids, log_prob in zip(np.split(found["ids"], found["offsets"][1:-1]), found["log_prob"]):
+        assert abs(logs[ids].sum() - total - log_prob) < 1e-6
+        ends = np.cumsum([len(table.texts[i]) for i in ids])
+        crossed |= set(range(ends[-1])) - set(ends.tolist())
+    if text.startswith("http"):  # wherever a piece of the vocabulary reaches over a place, some draw has one
+        raw = b" " + text.encode()
+        possible = {at for start in range(len(raw)) for end in range(start + 2, min(start + 32, len(raw)) + 1)
+                    if raw[start:end] in weights for at in range(start + 1, end)}
+        assert len(crossed & possible) > 0.9 * len(possible)
+
+
 def test_quality_vote_on_held_out_texts(spark, empty):
     rng = random.Random(1)
     rows = [(i, _text(rng, 60) if i % 3 else "%% ".join(_text(rng, 60).split()), int(i % 3 > 0)) for i in range(300)]
