@@ -129,21 +129,30 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for piece in slices(batch, limit=SLICE_BYTES):
             text = read_text(piece)
-            keys, at, n = np.unique(text.key, return_index=True, return_counts=True)
+            _, at, n = np.unique(text.key, return_index=True, return_counts=True)
             lengths = text.ends[at] - text.starts[at]
             spelled = ASCII_LOWER[text.raw[ragged(text.starts[at], lengths)]]
             ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
             words = pa.Array.from_buffers(pa.large_string(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(spelled)])
-            yield pa.RecordBatch.from_arrays([piece.column("lang").take(pa.array(text.row[at])), words.cast(pa.string()),
-                                              pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "word", "key", "n"])
+            yield pa.RecordBatch.from_arrays([piece.column("lang").take(pa.array(text.row[at])), words.cast(pa.string()), pa.array(n)],
+                                             ["lang", "text", "n"])
 
 
-def _count_longer(trie, likely):
-    """Every distinct phrase that is a phrase of the trie (``head``) and one more word
-    (``last``), where its last words may be frequent too, and how often it occurs."""
+def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the key of every word: ``text`` holds one word a row."""
+    for batch in batches:
+        for piece in slices(batch, limit=SLICE_BYTES):
+            yield piece.append_column("key", pa.array(read_text(piece).key.view(np.int64)))
+
+
+def _count_longer(trie, likely, lasts):
+    """Every distinct phrase that is a phrase of the trie and one more word of ``lasts``, where
+    its last words may be frequent too, and how often it occurs. ``phrase`` numbers it: the
+    number of the trie's phrase times the count of ``lasts``, plus the place of the word there."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, depth = trie.value, trie.value.depth
+        known, words = trie.value, lasts.value
+        depth = known.depth
         for batch in batches:
             for piece in slices(batch, limit=SLICE_BYTES):
                 text = read_text(piece)
@@ -151,11 +160,23 @@ def _count_longer(trie, likely):
                 goes_on = at + depth < len(text.key)
                 at, head = at[goes_on], head[goes_on]
                 fits = (text.part[at + depth] == text.part[at]) & likely.value[_slot(combine(text.key, depth)[at + 1])]
-                at, head = at[fits], head[fits]
-                _, first, phrase = np.unique(combine(text.key, depth + 1)[at], return_index=True, return_inverse=True)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(head[first]), pa.array(text.key[at[first] + depth].view(np.int64)),
-                    pa.array(np.bincount(phrase, minlength=len(first)))], ["head", "last", "n"])
+                last, head = text.key[at[fits] + depth], head[fits]
+                place = np.minimum(np.searchsorted(words, last), len(words) - 1)
+                same = words[place] == last
+                phrase, n = np.unique(head[same] * len(words) + place[same], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(phrase), pa.array(n)], ["phrase", "n"])
+
+    return run
+
+
+def _named(heads, lasts):
+    """Turns the numbers of phrases back into the id of the shorter phrase and the key of the last word."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            head, last = np.divmod(batch.column("phrase").to_numpy(), len(lasts.value))
+            yield pa.RecordBatch.from_arrays([pa.array(heads.value[head]), pa.array(lasts.value[last].view(np.int64)), batch.column("n")],
+                                             ["head", "last", "n"])
 
     return run
 
@@ -171,6 +192,13 @@ def _phrases(level: DataFrame, size: int, part: int, parts: int) -> tuple[np.nda
     return keys.view(np.uint64).reshape(-1, size), table.column("id").to_numpy()
 
 
+def _word_keys(words: DataFrame) -> list[np.ndarray]:
+    """The sorted keys of all words, in parts of about :data:`TRIE_PHRASES`."""
+    parts = -(-words.count() // TRIE_PHRASES)
+    tables = (words.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).select("key").toArrow() for part in range(parts))
+    return [np.sort(t.column("key").to_numpy().view(np.uint64)) for t in tables if t.num_rows]
+
+
 def _next_level(texts: DataFrame, level: DataFrame, size: int, words: DataFrame, min_count: int) -> DataFrame | None:
     """The frequent phrases of one word more than those of ``level``, which have ``size`` words."""
     context = texts.sparkSession.sparkContext
@@ -181,9 +209,13 @@ def _next_level(texts: DataFrame, level: DataFrame, size: int, words: DataFrame,
     shared, found = context.broadcast(likely), None
     for part in range(parts):
         keys, ids = _phrases(level, size, part, parts)
-        if len(ids):
-            counts = (texts.mapInArrow(_count_longer(context.broadcast(Trie(keys, ids)), shared), "head long, last long, n long")
-                      .groupBy("head", "last").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+        if not len(ids):
+            continue
+        trie, heads = context.broadcast(Trie(keys, np.arange(len(ids)))), context.broadcast(ids)
+        for lasts in map(context.broadcast, _word_keys(words)):
+            counts = (texts.mapInArrow(_count_longer(trie, shared, lasts), "phrase long, n long")
+                      .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+                      .mapInArrow(_named(heads, lasts), "head long, last long, n long"))
             counts = reliable_checkpoint(counts)
             found = counts if found is None else found.union(counts)
     if found is None:
@@ -215,10 +247,11 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     grow with the corpus.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
-    counted = reliable_checkpoint(texts.mapInArrow(_count_words, "lang string, word string, key long, n long")
-                                  .groupBy("lang", "word").agg(F.first("key").alias("key"), F.sum("n").alias("n")))
+    counted = reliable_checkpoint(texts.mapInArrow(_count_words, "lang string, text string, n long")
+                                  .groupBy("lang", "text").agg(F.sum("n").alias("n")))
     totals = reliable_checkpoint(counted.groupBy("lang").agg(F.sum("n").alias("total")))
-    words = counted.where(F.col("n") >= min_count)
+    words = reliable_checkpoint(counted.where(F.col("n") >= min_count).mapInArrow(_with_keys, "lang string, text string, n long, key long")
+                                .withColumnRenamed("text", "word"))
     level = _numbered(words.select("lang", F.array("key").alias("keys"), F.array("word").alias("words"), "n"))
     levels = [level]
     while level is not None and len(levels) < max_words:
