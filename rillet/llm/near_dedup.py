@@ -15,7 +15,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
@@ -153,12 +153,12 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
 def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that join all classes which similar pairs within the table buckets join.
 
-    Each round takes pivots out of every bucket and compares them with its members of other
-    components. A bucket is done once its remaining members are in one component. The first
-    pivot is the member that shares most with others, such as the original of many edited
-    copies. Before each later round, members leave that cannot be similar to any other one
-    left. Rounds take up to sixteen times as many pivots each, mostly from outside the
-    bucket's largest component, so that few rounds are left for unlike members.
+    The first round compares one pivot of every bucket with its members: the one that shares
+    most with others, such as the original of many edited copies. Members of buckets that
+    still hold several components are then grouped anew, by their rarest shingles. Each further
+    round takes pivots out of every group and compares them with its members of other
+    components, until the group is one component or has no pivots left. Rounds take up to
+    sixteen times as many pivots each, mostly from outside the group's largest component.
     """
     buckets = (classes.select("id", "right", F.posexplode("left").alias("i", "a"))
                .select("id", "i", "a", F.posexplode("right").alias("j", "b"))
@@ -166,26 +166,22 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = reliable_checkpoint(buckets.join(shared, "key"))
     weights = met.groupBy("id").agg(F.sum("members").alias("weight"))
-    # No more than ``common`` shingles of a member are in other members.
-    sizes = classes.select("id", F.col("n_shingles").alias("n"), F.col("n_shingles").alias("common"))
-    members = reliable_checkpoint(met.join(weights, "id").join(sizes, "id").select("key", "id", "weight", "n", "common"))
+    sizes = classes.select("id", F.col("n_shingles").alias("n"))
+    members = reliable_checkpoint(met.join(weights, "id").join(sizes, "id").select("key", "id", "weight", "n", F.lit(True).alias("pivotal")))
     compared = reliable_checkpoint(texts.join(classes.select("id", "version").join(weights, "id"), ["id", "version"]).select("id", "text"))
     found = tested = component = None
     for turn in count():
-        placed = members.withColumn("component", F.col("id")) if component is None else (
-            members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        members = _undecided(placed)
-        if turn:
-            members = _within_reach(members, compared, size, percent)
-            if members.isEmpty():
-                return found
+        members = _undecided(members, component)
+        if turn == 1:
+            members = _undecided(_by_rare_shingles(members, compared, size, percent), component)
+        if turn and members.isEmpty():
+            return found
         slot = F.when(F.col("component") == F.col("largest"), 0).otherwise(
             F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16 ** min(turn, 10))))
-        pivots = (members.groupBy("key", slot.alias("slot"))
-                  .agg(F.max(F.struct("weight", "id", "component", "n", "common")).alias("top"))
-                  .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of"), F.col("top.n").alias("pivot_n"),
-                          F.col("top.common").alias("pivot_common")))
-        may_link = _may_reach(F.least("common", "pivot_common"), F.col("n"), F.col("pivot_n"), percent)
+        pivots = (members.where("pivotal").groupBy("key", slot.alias("slot"))
+                  .agg(F.max(F.struct("weight", "id", "component", "n")).alias("top"))
+                  .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of"), F.col("top.n").alias("pivot_n")))
+        may_link = 100 * F.least("n", "pivot_n") >= percent * F.greatest("n", "pivot_n")
         pairs = (members.join(pivots, (members["key"] == pivots["key"]) & (F.col("component") != F.col("of")) & may_link)
                  .groupBy(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
                  .agg(F.max(F.struct("weight", "id", "pivot")).alias("pair")).select("low", "high", "pair.id", "pair.pivot"))
@@ -195,20 +191,18 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
             found = new if found is None else found.union(new)
             component = components(found)
         tested = pairs.select("low", "high") if tested is None else tested.union(pairs.select("low", "high"))
-        members = (members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-                   .select("key", "id", "weight", "n", "common"))
+        members = members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
 
 
-def _may_reach(common: Column, n: Column, other: Column, percent: int) -> Column:
-    """Whether sets of ``n`` and ``other`` shingles can be similar enough with ``common`` in both."""
-    return 100 * common >= percent * (n + other - common)
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components; ``largest`` is the one with most members."""
-    mixed = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-             .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("most")).where("components > 1"))
-    return reliable_checkpoint(members.drop("largest").join(mixed.select("key", F.col("most.component").alias("largest")), "key"))
+def _undecided(members: DataFrame, component: DataFrame | None) -> DataFrame:
+    """The members of groups with a pivot and several components; ``largest`` is the one with most members."""
+    members = members.select("key", "id", "weight", "n", "pivotal")
+    placed = members.withColumn("component", F.col("id")) if component is None else (
+        members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    mixed = (placed.groupBy("key", "component").agg(F.count("*").alias("held"), F.max("pivotal").alias("pivotal")).groupBy("key")
+             .agg(F.count("*").alias("components"), F.max(F.struct("held", "component")).alias("most"), F.max("pivotal").alias("pivotal"))
+             .where("components > 1 and pivotal"))
+    return reliable_checkpoint(placed.join(mixed.select("key", F.col("most.component").alias("largest")), "key"))
 
 
 def _shingles(size: int):
@@ -224,22 +218,23 @@ def _shingles(size: int):
     return run
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The members that may be similar to another one of their bucket.
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The members in groups that hold a rare shingle in common; all similar pairs share a group.
 
-    What a member shares with others is at most its shingles that some other member has. If
-    that is too little even for the smallest set in the bucket, the member leaves, which may
-    in turn raise the smallest size.
+    Order the shingles of every member from the one with most holders to the rarest. Two sets
+    with c shingles in common have one in common at place c or later of both. A set of n
+    shingles has at least ``percent * n / 100`` in common with any similar set, and at least
+    ``2 * percent * n / (100 + percent)`` with one that is not smaller. It is ``pivotal`` in the
+    groups of the latter, so that every pair has a pivotal member.
     """
-    own = (texts.join(members.select("id").distinct(), "id").mapInArrow(_shingles(size), "id long, shingle long")
-           .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-           .groupBy("id").agg(F.count("*").alias("own")))
-    members = members.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
-    for _ in range(3):
-        smallest = members.groupBy("key").agg(F.min("n").alias("smallest"))
-        members = reliable_checkpoint(members.join(smallest, "key").where(
-            _may_reach(F.col("common"), F.col("n"), F.greatest("smallest", "common"), percent)).drop("smallest"))
-    return _undecided(members)
+    each = members.select("id", "weight", "n").distinct()
+    held = reliable_checkpoint(texts.join(each.select("id"), "id").mapInArrow(_shingles(size), "id long, shingle long"))
+    holders = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle"))
+    return (held.join(holders, "shingle").withColumn("place", place).join(each, "id")
+            .where(F.col("place") >= F.ceil(percent * F.col("n") / 100))
+            .select(F.col("shingle").alias("key"), "id", "weight", "n",
+                    (F.col("place") >= F.ceil(2 * percent * F.col("n") / (100 + percent))).alias("pivotal")))
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
