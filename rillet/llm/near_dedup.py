@@ -176,8 +176,8 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
             members = _undecided(_by_rare_shingles(members, compared, size, percent), component)
         if turn and members.isEmpty():
             return found
-        slot = F.when(F.col("component") == F.col("largest"), 0).otherwise(
-            F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16 ** min(turn, 10))))
+        slots = F.when(F.col("component") == F.col("largest"), 16 ** min(max(turn - 1, 0), 10)).otherwise(16 ** min(turn, 10))
+        slot = F.pmod(F.xxhash64("id", F.lit(turn)), slots)
         pivots = (members.where("pivotal").groupBy("key", slot.alias("slot"))
                   .agg(F.max(F.struct("weight", "id", "component", "n")).alias("top"))
                   .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of"), F.col("top.n").alias("pivot_n")))
