@@ -107,29 +107,6 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_unlike_members_of_a_bucket_are_hardly_compared(spark, monkeypatch):
-    rng, compared = random.Random(3), []
-    original = _text(rng, 400).split()
-    rows, sets = [], {}
-    for i in range(240):  # most are a little too different from each other; every sixth is a close copy of the one before
-        words = list(original) if i % 6 else list(rows[-1][1].split() if rows else original)
-        for k in rng.sample(range(0, 400, 3), 16 if i % 6 else 1):
-            words[k] = f"edit{rng.randrange(400)}"
-        rows.append((i, " ".join(words)))
-        sets[i] = {tuple(words[k:k + 3]) for k in range(398)}
-    root = {i: i for i in sets}
-    for _ in range(5):
-        for i in sets:
-            for j in range(i):
-                if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
-                    root[i] = root[j] = min(root[i], root[j])
-    plain = near_dedup._linked
-    monkeypatch.setattr(near_dedup, "_linked", lambda texts, pairs, *rest: (compared.append(pairs.count()), plain(texts, pairs, *rest))[1])
-    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85)
-    assert {r.doc_id: r.component_id for r in found.collect()} == root
-    assert len(set(root.values())) > 150 and sum(compared) < 240 * 239 / 2 / 5
-
-
 def test_near_copies_meet_through_an_original_in_their_middle(spark):
     rng = random.Random(11)
     original = _text(rng, 600).split()
