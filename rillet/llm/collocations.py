@@ -1,16 +1,17 @@
 """Collocations: phrases that occur far more often than their parts would suggest.
 
 Frequent phrases are found level by level. A phrase of k words can only be frequent if its
-first and its last k - 1 words are, so each level broadcasts a trie of the frequent phrases of
-the level before, as two arrays. Workers move the states of all text positions through it at
-once, one word at a time, and count the positions that end in an accepting state and go on
-with another word that may complete a frequent phrase. The counts of all workers are summed.
+first and its last k - 1 words are, so workers count only such places of a text. They know the
+frequent words, which number the words of a phrase, and for each level a bit table of fixed size
+that marks the hashes of its frequent phrases. Phrases themselves stay distributed: a mark that
+two hashes share only lets a rare phrase be counted, and its count then drops it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,82 +26,12 @@ BREAK = np.zeros(256, bool)
 BREAK[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
 SEPARATOR = BREAK.copy()
 SEPARATOR[[0x20, 0x09]] = True
-TRIE_PHRASES = 2_000_000  # phrases in one broadcast trie; more are counted in further passes
-SLICE_BYTES = 512 << 10  # text that a worker holds at a time
-HASH_BITS = 24  # size of the broadcast table that marks the hashes of frequent phrases
+TRIE_PHRASES = 2_000_000  # frequent words fetched at a time for the table that numbers them
+SLICE_BYTES = 256 << 10  # text that a worker holds at a time
+HASH_BITS = 26  # the broadcast table that marks the hashes of frequent phrases has 2 ** 26 bits
 UNKNOWN_LANGUAGE = "und"
 
 
-class Trie:
-    """A trie of phrases of equal length: the child of a state is ``base[state] + symbol``,
-    provided that ``owner`` of that place is the state. Symbols number the words."""
-
-    def __init__(self, phrases: np.ndarray, ids: np.ndarray):
-        self.words = np.unique(phrases)
-        self.depth = phrases.shape[1]
-        symbols = np.searchsorted(self.words, phrases)
-        width = len(self.words)
-        self.base, self.owner = np.zeros(2 * width + 1, np.int64), np.full(2 * width + 1, -1, np.int64)
-        self.base[0] = 1
-        state, self.end = np.zeros(len(phrases), np.int64), width + 1
-        for level in range(self.depth):
-            edges, of = np.unique(state * width + symbols[:, level], return_inverse=True)
-            parents, letters = edges // width, edges % width
-            if level:
-                self._place(parents, letters, width)
-            places = self.base[parents] + letters
-            self.owner[places] = parents
-            state = places[of]
-        self.ids = np.zeros(len(self.base), np.int64)
-        self.ids[state] = ids
-
-    def _place(self, parents: np.ndarray, letters: np.ndarray, width: int) -> None:
-        """Give every parent a base that puts its children on free places, large families first."""
-        first = np.flatnonzero(np.diff(parents, prepend=-1))
-        sizes = np.diff(np.append(first, len(parents)))
-        room = self.end + len(letters) + 3 * width
-        self.base = np.concatenate([self.base, np.zeros(max(0, room - len(self.base)), np.int64)])
-        self.owner = np.concatenate([self.owner, np.full(max(0, room - len(self.owner)), -1, np.int64)])
-        low = self.end
-        for i in np.argsort(-sizes, kind="stable")[:np.count_nonzero(sizes > 1)]:
-            family = letters[first[i]:first[i] + sizes[i]]
-            tries = np.arange(low, low + 64)
-            free = ~(self.owner[np.minimum(tries[:, None] + family - family[0], len(self.owner) - 1)] >= 0).any(1)
-            start = tries[free.argmax()] if free.any() else self.end
-            if not free.any():
-                low += 64
-            self._grow(start + width)
-            self.base[parents[first[i]]] = start - family[0]
-            self.owner[start + family - family[0]] = parents[first[i]]
-            self.end = max(self.end, start + family[-1] - family[0] + 1)
-        single = first[sizes == 1]
-        gaps = np.flatnonzero(self.owner[width + 1:self.end] < 0)[:len(single)] + width + 1
-        places = np.concatenate([gaps, np.arange(self.end, self.end + len(single) - len(gaps))])
-        self.end += len(single) - len(gaps)
-        self._grow(self.end + width)
-        self.base[parents[single]] = places - letters[single]
-
-    def _grow(self, size: int) -> None:
-        if size > len(self.base):
-            more = max(size, 2 * len(self.base)) - len(self.base)
-            self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-            self.owner = np.concatenate([self.owner, np.full(more, -1, np.int64)])
-
-    def accepted(self, words: np.ndarray, part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a phrase of the trie begins within one part of a text, and the phrase's id."""
-        symbols = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        symbols = np.where(self.words[symbols] == words, symbols, -1)
-        at, state = np.arange(len(words)), np.zeros(len(words), np.int64)
-        for level in range(self.depth):
-            inside = at < len(words) - level
-            at, state = at[inside], state[inside]
-            symbol = symbols[at + level]
-            child = self.base[state] + symbol
-            moves = (symbol >= 0) & (part[at + level] == part[at]) & (self.owner[child] == state)
-            at, state = at[moves], child[moves]
-        return at, self.ids[state]
-
-
 @dataclass
 class Text:
     """The words of a batch of texts. ``part`` tells the pieces between breaks apart, and
@@ -145,89 +76,136 @@ def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield piece.append_column("key", pa.array(read_text(piece).key.view(np.int64)))
 
 
-def _count_longer(trie, likely, lasts):
-    """Every distinct phrase that is a phrase of the trie and one more word of ``lasts``, where
-    its last words may be frequent too, and how often it occurs. ``phrase`` numbers it: the
-    number of the trie's phrase times the count of ``lasts``, plus the place of the word there."""
+def _widths(size: int, words: int) -> list[int]:
+    """How many words each number of a phrase of ``size`` words holds, if there are ``words``."""
+    most = 1
+    while most < size and words ** (most + 1) < 1 << 63:
+        most += 1
+    return [min(most, size - at) for at in range(0, size, most)]
+
+
+def _columns(size: int, words: int) -> list[str]:
+    return [f"part{i}" for i in range(len(_widths(size, words)))]
+
+
+def _distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct rows of some columns and how often each occurs."""
+    order = np.lexsort(columns)
+    columns = [column[order] for column in columns]
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    first = np.flatnonzero(new)
+    return [column[first] for column in columns], np.diff(np.append(first, len(order)))
+
+
+def _count_phrases(frequent, marks, size: int):
+    """Every distinct phrase of ``size`` frequent words whose shorter phrases are marked, as numbers
+    made of the places of its words in ``frequent``, and how often it occurs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, words = trie.value, lasts.value
-        depth = known.depth
+        words = frequent.value
         for batch in batches:
             for piece in slices(batch, limit=SLICE_BYTES):
                 text = read_text(piece)
-                at, head = known.accepted(text.key, text.part)
-                goes_on = at + depth < len(text.key)
-                at, head = at[goes_on], head[goes_on]
-                fits = (text.part[at + depth] == text.part[at]) & likely.value[_slot(combine(text.key, depth)[at + 1])]
-                last, head = text.key[at[fits] + depth], head[fits]
-                place = np.minimum(np.searchsorted(words, last), len(words) - 1)
-                same = words[place] == last
-                phrase, n = np.unique(head[same] * len(words) + place[same], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(phrase), pa.array(n)], ["phrase", "n"])
+                count = len(text.key) - size + 1
+                if count <= 0:
+                    continue
+                place = np.minimum(np.searchsorted(words, text.key), len(words) - 1)
+                known = words[place] == text.key
+                fits = text.part[:count] == text.part[size - 1:]
+                for i in range(size):
+                    fits &= known[i:i + count]
+                if marks:
+                    shorter = _marked(marks.value, combine(text.key, size - 1))
+                    fits &= shorter[:-1] & shorter[1:]
+                at, columns = np.flatnonzero(fits), []
+                for width in _widths(size, len(words)):
+                    columns.append(reduce(lambda number, i: number * len(words) + place[at + i], range(width), np.zeros(len(at), np.int64)))
+                    at = at + width
+                phrases, n = _distinct(columns)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, phrases), pa.array(n)], [*_columns(size, len(words)), "n"])
 
     return run
 
 
-def _named(heads, lasts):
-    """Turns the numbers of phrases back into the id of the shorter phrase and the key of the last word."""
+def _with_word_keys(frequent, size: int):
+    """Turns the numbers of phrases back into the keys of their words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = frequent.value
         for batch in batches:
-            head, last = np.divmod(batch.column("phrase").to_numpy(), len(lasts.value))
-            yield pa.RecordBatch.from_arrays([pa.array(heads.value[head]), pa.array(lasts.value[last].view(np.int64)), batch.column("n")],
-                                             ["head", "last", "n"])
+            keys, at = np.empty((batch.num_rows, size), np.int64), 0
+            for column, width in zip(_columns(size, len(words)), _widths(size, len(words))):
+                number, at = batch.column(column).to_numpy(), at + width
+                for i in range(1, width + 1):
+                    number, place = np.divmod(number, len(words))
+                    keys[:, at - i] = words[place].view(np.int64)
+            offsets = np.arange(0, keys.size + 1, size, dtype=np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel())), batch.column("n")], ["keys", "n"])
 
     return run
 
 
-def _slot(ids: np.ndarray) -> np.ndarray:
-    return (ids >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+def _slots(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``blocks`` of 64 marks belongs to a hash, and which mark in it."""
+    slot = hashes >> np.uint64(59 - blocks.bit_length())
+    return (slot >> np.uint64(6)).astype(np.int64), slot & np.uint64(63)
 
 
-def _phrases(level: DataFrame, size: int, part: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word keys (a row per phrase) and numbers of one part of a level's phrases, which fits one trie."""
-    table = level.where(F.pmod(F.xxhash64("keys"), F.lit(parts)) == part).select("id", "keys").toArrow()
-    keys = np.concatenate([np.zeros(0, np.int64), *[chunk.flatten().to_numpy() for chunk in table.column("keys").chunks]])
-    return keys.view(np.uint64).reshape(-1, size), table.column("id").to_numpy()
+def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    block, bit = _slots(hashes, len(table))
+    return (table[block] >> bit & np.uint64(1)).astype(bool)
+
+
+def _marks(level: DataFrame, size: int) -> np.ndarray:
+    """A table of bits with a mark for the hash of every phrase of ``level``."""
+
+    blocks = 1 << (HASH_BITS - 6)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("keys").flatten().to_numpy().view(np.uint64)
+            block, bit = _slots(combine(keys, size)[::size], blocks)
+            yield pa.RecordBatch.from_arrays([pa.array(block), pa.array((np.uint64(1) << bit).view(np.int64))], ["block", "bits"])
+
+    found = level.select("keys").mapInArrow(run, "block long, bits long").groupBy("block").agg(F.bit_or("bits").alias("bits")).toArrow()
+    table = np.zeros(blocks, np.uint64)
+    table[found.column("block").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return table
 
 
-def _word_keys(words: DataFrame) -> list[np.ndarray]:
-    """The sorted keys of all words, in parts of about :data:`TRIE_PHRASES`."""
+def _word_keys(words: DataFrame) -> np.ndarray:
+    """The sorted keys of all words."""
     parts = -(-words.count() // TRIE_PHRASES)
     tables = (words.where(F.pmod(F.xxhash64("key"), F.lit(parts)) == part).select("key").toArrow() for part in range(parts))
-    return [np.sort(t.column("key").to_numpy().view(np.uint64)) for t in tables if t.num_rows]
-
-
-def _next_level(texts: DataFrame, level: DataFrame, size: int, words: DataFrame, min_count: int) -> DataFrame | None:
-    """The frequent phrases of one word more than those of ``level``, which have ``size`` words."""
-    context = texts.sparkSession.sparkContext
-    parts = -(-level.count() // TRIE_PHRASES)
-    likely = np.zeros(1 << HASH_BITS, bool)
-    for part in range(parts):
-        likely[_slot(combine(_phrases(level, size, part, parts)[0].ravel(), size)[::size])] = True
-    shared, found = context.broadcast(likely), None
-    for part in range(parts):
-        keys, ids = _phrases(level, size, part, parts)
-        if not len(ids):
-            continue
-        trie, heads = context.broadcast(Trie(keys, np.arange(len(ids)))), context.broadcast(ids)
-        for lasts in map(context.broadcast, _word_keys(words)):
-            counts = (texts.mapInArrow(_count_longer(trie, shared, lasts), "phrase long, n long")
-                      .groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-                      .mapInArrow(_named(heads, lasts), "head long, last long, n long"))
-            counts = reliable_checkpoint(counts)
-            found = counts if found is None else found.union(counts)
-    if found is None:
-        return None
-    heads = level.select("lang", F.col("id").alias("head"), F.col("keys").alias("before"), F.col("words").alias("spelled"))
-    return _numbered(found.join(heads, "head").join(words.select(F.col("key").alias("last"), "word"), "last").select(
-        "lang", F.concat("before", F.array("last")).alias("keys"), F.concat("spelled", F.array("word")).alias("words"), "n"))
-
-
-def _numbered(phrases: DataFrame) -> DataFrame:
-    """Phrases with a number each, stored so that the numbers stay."""
-    return reliable_checkpoint(phrases.withColumn("id", F.monotonically_increasing_id()))
+    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(t.column("key").to_numpy().view(np.uint64) for t in tables)]))
+
+
+def _frequent_phrases(texts: DataFrame, words: DataFrame, min_count: int, max_words: int) -> DataFrame | None:
+    """The phrases of 2 to ``max_words`` words with at least ``min_count`` occurrences: ``keys`` of
+    their words and ``n``."""
+    context, keys = texts.sparkSession.sparkContext, _word_keys(words)
+    frequent, marks, found = context.broadcast(keys), None, None
+    for size in range(2, max_words + 1 if len(keys) else 0):
+        columns = _columns(size, len(keys))
+        level = reliable_checkpoint(
+            texts.mapInArrow(_count_phrases(frequent, marks, size), ", ".join(f"{c} long" for c in [*columns, "n"]))
+            .groupBy(*columns).agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
+            .mapInArrow(_with_word_keys(frequent, size), "keys array<long>, n long"))
+        found = level if found is None else found.union(level)
+        if size < max_words:
+            table = _marks(level, size)
+            if not table.any():
+                break
+            marks = context.broadcast(table)
+    return found
+
+
+def _spelled(phrases: DataFrame, words: DataFrame) -> DataFrame:
+    """Phrases with their language and words in place of keys."""
+    each = phrases.select("keys", "n", F.posexplode("keys").alias("at", "key")).join(words.select("key", "lang", "word"), "key")
+    return (each.groupBy("keys", "n").agg(F.first("lang").alias("lang"), F.sort_array(F.collect_list(F.struct("at", "word"))).alias("spelled"))
+            .select("lang", F.col("spelled.word").alias("words"), "n"))
 
 
 def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top: int = 2000, absorb_percent: int = 100,
@@ -242,9 +220,8 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     phrase is left out if a longer one around it has ``absorb_percent`` of its occurrences.
     A NULL language is ``und``, and a NULL text has no words.
 
-    Words are compared by 64-bit hashes while they are counted. A level with more than
-    :data:`TRIE_PHRASES` phrases takes several passes over the texts; ``min_count`` should
-    grow with the corpus.
+    Words are compared by 64-bit hashes while they are counted. Each worker holds a number of
+    eight bytes for every word with ``min_count`` occurrences.
     """
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     counted = reliable_checkpoint(texts.mapInArrow(_count_words, "lang string, text string, n long")
@@ -252,16 +229,11 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, top:
     totals = reliable_checkpoint(counted.groupBy("lang").agg(F.sum("n").alias("total")))
     words = reliable_checkpoint(counted.where(F.col("n") >= min_count).mapInArrow(_with_keys, "lang string, text string, n long, key long")
                                 .withColumnRenamed("text", "word"))
-    level = _numbered(words.select("lang", F.array("key").alias("keys"), F.array("word").alias("words"), "n"))
-    levels = [level]
-    while level is not None and len(levels) < max_words:
-        level = _next_level(texts, level, len(levels), words, min_count)
-        if level is not None:
-            levels.append(level)
-    every = levels[0]
-    for level in levels[1:]:
-        every = every.union(level)
-    return _scored(reliable_checkpoint(every.select("lang", "words", "n")), totals, top, absorb_percent)
+    every = words.select("lang", F.array("word").alias("words"), "n")
+    phrases = _frequent_phrases(texts, words, min_count, max_words)
+    if phrases is not None:
+        every = every.union(_spelled(phrases, words))
+    return _scored(reliable_checkpoint(every), totals, top, absorb_percent)
 
 
 def _scored(phrases: DataFrame, totals: DataFrame, top: int, absorb_percent: int) -> DataFrame:

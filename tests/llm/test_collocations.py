@@ -65,3 +65,27 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([("en", "one two three"), (None, None)], "lang string, text string")
     assert collocations.collocations(docs).count() == 0
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_long_phrases_of_many_words(spark, monkeypatch):
+    """Phrases take several numbers once there are too many words for one."""
+    monkeypatch.setattr(collocations, "HASH_BITS", 8)  # most marks are shared
+    rng = random.Random(3)
+    some = [[f"w{rng.randrange(7000)}" for _ in range(6)] for _ in range(300)]
+    rows = [("en", " ".join(f"w{i}" for i in range(7000)))] * 3 + [("en", " ".join(rng.choice(some))) for _ in range(2000)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    got = collocations.collocations(docs, min_count=3, absorb_percent=200, top=50_000).collect()
+    assert sorted(tuple(r) for r in got) == _plain(rows, 3, 50_000, 200) and len(collocations._columns(5, 7000)) == 2
+
+
+def test_the_driver_holds_no_phrases(spark, monkeypatch):
+    """What is fetched does not grow with the number of frequent phrases."""
+    fetched = []
+    frame = type(spark.range(1))
+    to_arrow = frame.toArrow
+    monkeypatch.setattr(frame, "toArrow", lambda df: fetched.append(to_arrow(df)) or fetched[-1])
+    monkeypatch.setattr(collocations, "HASH_BITS", 10)
+    rng = random.Random(4)
+    rows = [("en", " ".join(f"w{rng.randrange(40)}" for _ in range(20_000)))]
+    got = collocations.collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=2)
+    assert got.count() == 2000 and max(table.num_rows for table in fetched) <= 40
