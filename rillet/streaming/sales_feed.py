@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions import field, number_value, parse_iso_date
-from rillet.session import reliable_checkpoint
+from rillet.session import grouped_listing, reliable_checkpoint
 from rillet.sources.export_lines import FIELDS, drop_reason_of, with_strict_fields
 from rillet.streaming.common import read_store, read_text_landing, run_to_end
 
@@ -32,10 +32,11 @@ def load_sales_feed(spark: SparkSession, landing: str, store: str, checkpoint: s
 
     Lines of equal text are one sale, in whatever files and batches they arrive.
     """
-    lines = read_text_landing(spark, landing, max_files_per_batch).select(
-        F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
-    run_to_end(lines, checkpoint, _load_batch(store))
-    return daily_revenue_of(spark, store)
+    with grouped_listing(spark):
+        lines = read_text_landing(spark, landing, max_files_per_batch).select(
+            F.col("value").alias("line"), F.col("_metadata.file_path").alias("file"))
+        run_to_end(lines, checkpoint, _load_batch(store))
+        return daily_revenue_of(spark, store)
 
 
 def daily_revenue_of(spark: SparkSession, store: str) -> DataFrame:

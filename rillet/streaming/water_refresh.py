@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions import name_key
 from rillet.plans.water import at_risk, top_consumers, yearly_trend
-from rillet.session import reliable_checkpoint
+from rillet.session import grouped_listing, reliable_checkpoint
 from rillet.sinks import write_parquet
 from rillet.sources.water_csv import CELLS, WATER_MEASURES, bind_to_headers, cell_problem, typed_cells
 from rillet.streaming.common import read_store, read_text_landing, run_to_end
@@ -38,10 +38,11 @@ def refresh_water_panel(spark: SparkSession, landing: str, base: DataFrame, stor
     is true. Otherwise they come from the greatest of the rows in ``base``.
     """
     name = F.col("_metadata.file_path") if file_name is None else file_name
-    lines = read_text_landing(spark, landing, max_files_per_batch).select(
-        F.col("value").alias("line"), name.alias("file"), F.col("_metadata.file_block_start").alias("block"))
-    run_to_end(lines, checkpoint, _load_batch(store))
-    updates = read_store(spark, os.path.join(store, "updates"), UPDATE_SCHEMA)
+    with grouped_listing(spark):
+        lines = read_text_landing(spark, landing, max_files_per_batch).select(
+            F.col("value").alias("line"), name.alias("file"), F.col("_metadata.file_block_start").alias("block"))
+        run_to_end(lines, checkpoint, _load_batch(store))
+        updates = read_store(spark, os.path.join(store, "updates"), UPDATE_SCHEMA)
     path = os.path.join(store, "panel")
     write_parquet(merged_panel(base, updates), path)
     panel = spark.read.parquet(path)

@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.session import LISTING_TASKS
 from rillet.sources.water_csv import WATER_HEADER
+from rillet.streaming import sales_feed
 from rillet.streaming import current_totals, load_sales_feed, merge_category_totals, refresh_water_panel
 from rillet.streaming.sales_feed import daily_revenue_of
 from tests.test_golden import WATER_SCHEMA
@@ -50,6 +52,17 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
     assert {tuple(r) for r in daily_revenue_of(spark, store).collect()} == DAILY
 
 
+def test_many_folders_are_listed_by_few_tasks(spark, tmp_path, monkeypatch):
+    landing, store, seen = tmp_path / "landing", str(tmp_path / "store"), []
+    for i in range(40):
+        _deliver(landing / f"till{i}", "sales.tsv", [GOOD.format(i)])
+    before, run = spark.conf.get(LISTING_TASKS), sales_feed.run_to_end
+    monkeypatch.setattr(sales_feed, "run_to_end", lambda *args: (seen.append(int(spark.conf.get(LISTING_TASKS))), run(*args)))
+    got = load_sales_feed(spark, str(landing), store, str(tmp_path / "ck"))
+    assert [tuple(r) for r in got.collect()] == [(dt.date(2012, 1, 2), 40, 780.0)]
+    assert seen == [4 * spark.sparkContext.defaultParallelism] and spark.conf.get(LISTING_TASKS) == before
+
+
 def test_water_refresh_takes_the_last_line(spark, tmp_path):
     landing, store, checkpoint = tmp_path / "landing", str(tmp_path / "store"), str(tmp_path / "ck")
     base = spark.createDataFrame([("Aland", 2000, 1.0, *[None] * 6), (" ALAND", 2000, 2.0, *[None] * 6),
