@@ -7,6 +7,8 @@ only shuffles are on grouping keys (category, source file, line text).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,11 +46,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
 
 
 def clean_and_quarantine(lines: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
-    """Split export lines into the clean table and the quarantine table in one pass.
+    """Split export lines into the clean table and the quarantine table.
 
-    Every line is parsed once and written to ``target`` partitioned by ``status``
-    (``kept`` / ``dropped``), so the clean output and the quarantine sit side by side and
-    the raw lines are scanned a single time. Returns both tables as stored.
+    They are written to ``target`` side by side, as the partitions ``kept`` and ``dropped`` of
+    ``status``. Each is written by itself: one write of both would first sort all lines of a
+    task by status, in memory. Returns both tables as stored.
     """
     trimmed = trim_line("line")
     fields = split_fields(trimmed)
@@ -57,9 +59,9 @@ def clean_and_quarantine(lines: DataFrame, target: str) -> tuple[DataFrame, Data
         "line_id", "source_file", "line", reason.alias("reason"),
         F.when(reason.isNull(), field(fields, 4)).alias("category"),
         F.when(reason.isNull(), parse_double_strict(field(fields, 5))).alias("amount"),
-        F.when(reason.isNull(), field(fields, 6)).alias("payment"),
-        F.when(reason.isNull(), F.lit("kept")).otherwise(F.lit("dropped")).alias("status"))
-    tagged.write.mode("overwrite").partitionBy("status").parquet(target)
+        F.when(reason.isNull(), field(fields, 6)).alias("payment"))
+    for status, chosen in (("kept", reason.isNull()), ("dropped", reason.isNotNull())):
+        tagged.where(chosen).write.mode("overwrite").parquet(os.path.join(target, f"status={status}"))
     stored = lines.sparkSession.read.parquet(target)
     clean = stored.where(F.col("status") == "kept").select(
         "line_id", "source_file", "category", "amount", "payment")

@@ -6,8 +6,10 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rillet.plans.export_lines import clean_and_quarantine
 from rillet.session import LISTING_TASKS
 from rillet.sources.water_csv import WATER_HEADER
 from rillet.streaming import sales_feed
@@ -91,3 +93,14 @@ def test_a_file_that_arrives_twice_in_one_merge_counts_once(spark, tmp_path):
     lines = spark.createDataFrame([row, row], "line_id long, landed_at timestamp, source_file string, line string")
     merge_category_totals(spark, str(tmp_path), lines)
     assert [(r.total_amount, r.n_lines) for r in current_totals(spark, str(tmp_path)).collect()] == [(6.0, 1)]
+
+
+def test_quarantine_is_written_without_a_sort(spark, tmp_path, monkeypatch):
+    """A write into partitions would sort all lines of a task in memory."""
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", lambda *_: pytest.fail("sorts by partition"))
+    lines = spark.createDataFrame([(1, "f", "2012-01-01\t09:00\tA\tToys\t1.5\tCash"), (2, "f", " "), (3, "g", "a\tb")],
+                                  "line_id long, source_file string, line string")
+    clean, dropped = clean_and_quarantine(lines, str(tmp_path / "out"))
+    assert [tuple(r) for r in clean.collect()] == [(1, "f", "Toys", 1.5, "Cash")]
+    assert sorted(tuple(r) for r in dropped.collect()) == [(2, "f", "blank", " "), (3, "g", "too_few_fields", "a\tb")]
+    assert sorted(p.name for p in (tmp_path / "out").iterdir()) == ["status=dropped", "status=kept"]
