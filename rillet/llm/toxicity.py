@@ -128,9 +128,11 @@ def marker_grades(docs: DataFrame, labels: DataFrame, label_col: str = "toxic",
     2 for toxic texts with more marker words than the average toxic text, else 1. Markers
     are words at least twenty times as frequent among toxic as among other labelled texts
     and found in two percent of the toxic ones."""
-    texts = docs.select(id_col, F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"[^\p{L}\p{N}]+").alias("split"))
+    # Texts are split after the join: as lists of words they take twice the space in its shuffle.
+    texts = docs.select(id_col, F.col(text_col).alias("text"))
+    split = F.split(F.lower(F.coalesce("text", F.lit(""))), r"[^\p{L}\p{N}]+")
     marked = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).select(id_col, F.col(label_col).alias("toxic"))
-    words = reliable_checkpoint(texts.join(marked, id_col).select(id_col, "toxic", F.explode("split").alias("word"))
+    words = reliable_checkpoint(texts.join(marked, id_col).select(id_col, "toxic", F.explode(split).alias("word"))
                                 .groupBy(id_col, "toxic", "word").agg(F.count("*").alias("n")).where("word != ''")
                                 .where(F.col("toxic").isNotNull()))
     totals = marked.agg(F.sum("toxic").alias("bad"), F.sum(1 - F.col("toxic")).alias("good"))

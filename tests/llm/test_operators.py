@@ -316,6 +316,15 @@ def test_marker_grades(spark):
     assert df.where(F.col("toxic").isNull()).count() == 0
 
 
+def test_marker_grades_shuffle_texts_as_they_are(spark, monkeypatch):
+    plans, store = [], toxicity.reliable_checkpoint
+    monkeypatch.setattr(toxicity, "reliable_checkpoint", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    df = spark.createDataFrame([(1, "some words", 1), (2, "more words", 0)], "doc_id long, text string, toxic int")
+    toxicity.marker_grades(df.drop("toxic"), df.select("doc_id", "toxic"))
+    above, below = plans[0].split("Join Inner")
+    assert "split(" in above and "split(" not in below
+
+
 def test_columns_of_any_name_may_stand_beside_the_texts(spark):
     rows = [(i, f"some words of text {i}\nshared line", "x", "x", "x", "x", "x", "x", "x") for i in range(12)]
     names = ["label", "labelled", "grade", "graded", "toxic", "_doc", "dotted.name"]
