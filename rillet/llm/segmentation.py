@@ -13,6 +13,7 @@ built once per batch, and all texts of a batch advance together. A unit may be o
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterator
 
@@ -30,6 +31,23 @@ BYTE_LOG_PROB = -16.0  # of a piece that stands for a single byte
 MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
+@functools.cache
+def piece_texts(path: str) -> list[bytes]:
+    """What each piece of a vocabulary file spells; pieces that are never sampled spell nothing."""
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    texts = [b""] * model.get_piece_size()
+    for i in range(len(texts)):
+        if model.is_byte(i):
+            texts[i] = bytes([int(model.id_to_piece(i)[1:-1], 16)])
+        elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+            text = model.id_to_piece(i).replace(MARK, " ").encode()
+            if not text.strip(b" ") or b" " not in text[1:]:
+                texts[i] = text
+    return texts
+
+
 class PieceTable:
     """Vocabulary pieces as byte strings with log-probabilities, found by hash.
 
@@ -41,19 +59,16 @@ class PieceTable:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.texts = [b""] * model.get_piece_size()
+        self.texts = piece_texts(path)
         ids: dict[bytes, int] = {}
         logs = np.full(len(self.texts), BYTE_LOG_PROB)
         self.byte_ids = np.zeros(256, np.int32)
-        for i in range(len(self.texts)):
+        for i, text in enumerate(self.texts):
             if model.is_byte(i):
-                value = int(model.id_to_piece(i)[1:-1], 16)
-                self.byte_ids[value], self.texts[i] = i, bytes([value])
-            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                text = model.id_to_piece(i).replace(MARK, " ").encode()
-                if not text.strip(b" ") or b" " not in text[1:]:
-                    self.texts[i], ids[text] = text, i
-                    logs[i] = -math.log(3 - model.get_score(i))
+                self.byte_ids[text[0]] = i
+            elif text:
+                ids[text] = i
+                logs[i] = -math.log(3 - model.get_score(i))
         self.weights = np.exp(smoothing * logs)
         self.longest = max(map(len, ids), default=1)
         self.gain = math.exp(-smoothing * BYTE_LOG_PROB / 2)  # for each byte, so that products stay near 1
@@ -379,7 +394,7 @@ def decode(encoded: DataFrame, model_path: str, ids_col: str = "ids") -> DataFra
 
     @F.arrow_udf("string")
     def spell(ids: pa.Array) -> pa.Array:
-        pieces, texts = pa.array(sampler(model_path, 1.0).pieces.texts, pa.binary()), []
+        pieces, texts = pa.array(piece_texts(model_path), pa.binary()), []
         for at in range(0, len(ids), DECODED_ROWS):
             rows = ids.slice(at, DECODED_ROWS)
             offsets = pa.compute.subtract(rows.offsets, rows.offsets[0])

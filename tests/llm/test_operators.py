@@ -238,6 +238,16 @@ def test_stored_documents_are_encoded_and_decoded(spark, docs, texts, tmp_path):
     assert all(r.text_sha256 == hashlib.sha256((texts[r.doc_id] or "").encode()).hexdigest() for r in rows)
 
 
+def test_decoding_needs_no_sampler(docs, monkeypatch):
+    """The tables of a sampler would take memory a second time on each worker."""
+    made = []
+    monkeypatch.setattr(segmentation.F, "arrow_udf", lambda kind: lambda spell: made.append(spell) or (lambda column: F.lit("")))
+    ids = segmentation.sampler(PIECES, 0.5).sample(pa.array(["two words"]), np.zeros(1, np.uint64), 1)[0]["ids"]
+    segmentation.decode(docs.withColumn("ids", F.array()), PIECES)
+    monkeypatch.setattr(segmentation, "sampler", lambda *_: pytest.fail("builds a sampler"))
+    assert made[0](pa.array([ids.tolist(), None], pa.list_(pa.int32()))).to_pylist() == ["two words", None]
+
+
 def test_samples_follow_the_distribution():
     n = 20000
     first, second = segmentation.sampler(PIECES, 0.5).sample(pa.array(["ab"] * n), mix(np.arange(n, dtype=np.uint64)), 2)
