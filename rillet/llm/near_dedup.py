@@ -11,11 +11,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.llm.components import components
@@ -129,7 +128,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
     NULL component.
 
     Documents with the same set form one class, and only its smallest id goes on. Classes
-    that share a table bucket are compared until links join them or no pair is left.
+    that share a table bucket are compared unless links through others join them already.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("version"),
                         F.col(text_col).alias("text"))
@@ -153,12 +152,9 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, percent: int = 80, i
 def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """Links that join all classes which similar pairs within the table buckets join.
 
-    Each round takes pivots out of every bucket and compares them with its members of other
-    components. A bucket is done once its remaining members are in one component. The first
-    pivot is the member that shares most with others, such as the original of many edited
-    copies. Before each later round, members leave that cannot be similar to any other one
-    left. Rounds take up to sixteen times as many pivots each, mostly from outside the
-    bucket's largest component, so that few rounds are left for unlike members.
+    In every bucket all members are compared with the one that shares most with others, such as
+    the original of many edited copies. Where that leaves several components in a bucket, its
+    members are also compared with those that share one of their rarest shingles.
     """
     buckets = (classes.select("id", "right", F.posexplode("left").alias("i", "a"))
                .select("id", "i", "a", F.posexplode("right").alias("j", "b"))
@@ -166,49 +162,22 @@ def _links(texts: DataFrame, classes: DataFrame, size: int, percent: int) -> Dat
     shared = buckets.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     met = reliable_checkpoint(buckets.join(shared, "key"))
     weights = met.groupBy("id").agg(F.sum("members").alias("weight"))
-    # No more than ``common`` shingles of a member are in other members.
-    sizes = classes.select("id", F.col("n_shingles").alias("n"), F.col("n_shingles").alias("common"))
-    members = reliable_checkpoint(met.join(weights, "id").join(sizes, "id").select("key", "id", "weight", "n", "common"))
-    compared = reliable_checkpoint(texts.join(classes.select("id", "version").join(weights, "id"), ["id", "version"]).select("id", "text"))
-    found = tested = component = None
-    for turn in count():
-        placed = members.withColumn("component", F.col("id")) if component is None else (
-            members.join(component, "id", "left").withColumn("component", F.coalesce("component", "id")))
-        members = _undecided(placed)
-        if turn:
-            members = _within_reach(members, compared, size, percent)
-            if members.isEmpty():
-                return found
-        slot = F.when(F.col("component") == F.col("largest"), 0).otherwise(
-            F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(16 ** min(turn, 10))))
-        pivots = (members.groupBy("key", slot.alias("slot"))
-                  .agg(F.max(F.struct("weight", "id", "component", "n", "common")).alias("top"))
-                  .select("key", F.col("top.id").alias("pivot"), F.col("top.component").alias("of"), F.col("top.n").alias("pivot_n"),
-                          F.col("top.common").alias("pivot_common")))
-        may_link = _may_reach(F.least("common", "pivot_common"), F.col("n"), F.col("pivot_n"), percent)
-        pairs = (members.join(pivots, (members["key"] == pivots["key"]) & (F.col("component") != F.col("of")) & may_link)
-                 .groupBy(F.least("id", "pivot").alias("low"), F.greatest("id", "pivot").alias("high"))
-                 .agg(F.max(F.struct("weight", "id", "pivot")).alias("pair")).select("low", "high", "pair.id", "pair.pivot"))
-        pairs = reliable_checkpoint(pairs if tested is None else pairs.join(tested, ["low", "high"], "left_anti"))
-        new = _linked(compared, pairs.select("id", "pivot"), size, percent)
-        if found is None or not new.isEmpty():
-            found = new if found is None else found.union(new)
-            component = components(found)
-        tested = pairs.select("low", "high") if tested is None else tested.union(pairs.select("low", "high"))
-        members = (members.join(pivots.select("key", F.col("pivot").alias("id")), ["key", "id"], "left_anti")
-                   .select("key", "id", "weight", "n", "common"))
-
-
-def _may_reach(common: Column, n: Column, other: Column, percent: int) -> Column:
-    """Whether sets of ``n`` and ``other`` shingles can be similar enough with ``common`` in both."""
-    return 100 * common >= percent * (n + other - common)
-
-
-def _undecided(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components; ``largest`` is the one with most members."""
-    mixed = (members.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
-             .agg(F.count("*").alias("components"), F.max(F.struct("n", "component")).alias("most")).where("components > 1"))
-    return reliable_checkpoint(members.drop("largest").join(mixed.select("key", F.col("most.component").alias("largest")), "key"))
+    members = reliable_checkpoint(met.join(weights, "id").select("key", "id", "weight"))
+    compared = reliable_checkpoint(
+        texts.join(classes.select("id", "version", F.col("n_shingles").alias("n")).join(weights, "id"), ["id", "version"])
+        .select("id", "version", "n", "text"))
+    pivots = members.groupBy("key").agg(F.max(F.struct("weight", "id")).alias("top")).select("key", F.col("top.id").alias("pivot"))
+    close = _linked(compared, members.join(pivots, "key").where("id != pivot").select("id", "pivot").distinct(), size, percent)
+    placed = members.join(components(close), "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
+    undecided = _mixed(placed, "key").select("id", "component").distinct()
+    return close.union(_linked(compared, _may_be_similar(compared.join(undecided, "id"), size, percent), size, percent))
+
+
+def _mixed(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key has several components; ``largest`` is the one with most rows."""
+    mixed = (rows.groupBy(key, "component").agg(F.count("*").alias("rows")).groupBy(key)
+             .agg(F.count("*").alias("components"), F.max(F.struct("rows", "component")).alias("most")).where("components > 1"))
+    return rows.join(mixed.select(key, F.col("most.component").alias("largest")), key)
 
 
 def _shingles(size: int):
@@ -218,33 +187,41 @@ def _shingles(size: int):
         for batch in batches:
             for piece in slices(batch, limit=SLICE_BYTES):
                 shingles, at = shingle_sets(piece.column("text"), size)
-                ids = np.repeat(piece.column("id").to_numpy(), np.diff(at))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(shingles.view(np.int64))], ["id", "shingle"])
+                row = pa.array(np.repeat(np.arange(piece.num_rows), np.diff(at)))
+                names = ["id", "version", "n", "component"]
+                yield pa.RecordBatch.from_arrays([*(piece.column(c).take(row) for c in names), pa.array(shingles.view(np.int64))],
+                                                 [*names, "shingle"])
 
     return run
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The members that may be similar to another one of their bucket.
+def _may_be_similar(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """All pairs of texts of different components that can be similar enough.
 
-    What a member shares with others is at most its shingles that some other member has. If
-    that is too little even for the smallest set in the bucket, the member leaves, which may
-    in turn raise the smallest size.
+    Shingles have one order, from the rarest to the most frequent. Two texts have no more in
+    common than follows their first common shingle in either of them (``rest``, itself
+    included). So they meet at a shingle that has enough of both texts behind it, and most of
+    what edited copies have there is in no other text.
     """
-    own = (texts.join(members.select("id").distinct(), "id").mapInArrow(_shingles(size), "id long, shingle long")
-           .groupBy("shingle").agg(F.min("id").alias("id"), F.max("id").alias("last")).where("id = last")
-           .groupBy("id").agg(F.count("*").alias("own")))
-    members = members.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
-    for _ in range(3):
-        smallest = members.groupBy("key").agg(F.min("n").alias("smallest"))
-        members = reliable_checkpoint(members.join(smallest, "key").where(
-            _may_reach(F.col("common"), F.col("n"), F.greatest("smallest", "common"), percent)).drop("smallest"))
-    return _undecided(members)
+    shingles = reliable_checkpoint(texts.mapInArrow(_shingles(size), "id long, version long, n long, component long, shingle long"))
+    common = shingles.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    backwards = Window.partitionBy("id", "version").orderBy(F.desc("texts"), F.desc("shingle"))
+    # A text in several rows has its shingles several times, which share a rank.
+    first = shingles.join(common, "shingle").withColumn("rest", F.dense_rank().over(backwards)).where(100 * F.col("rest") >= percent * F.col("n"))
+    met = reliable_checkpoint(_mixed(reliable_checkpoint(first.select("shingle", "id", "component", "n", "rest")), "shingle"))
+    others = met.select("shingle", *(F.col(c).alias(f"other_{c}") for c in ("id", "component", "n", "rest")))
+    rest = F.least("rest", "other_rest")
+    # Either of two texts outside the largest component would find the other.
+    once = (F.col("other_component") == F.col("largest")) | (F.col("id") < F.col("other_id"))
+    return (met.where("component != largest").join(others, "shingle")
+            .where((F.col("component") != F.col("other_component")) & once & (100 * rest >= percent * (F.col("n") + F.col("other_n") - rest)))
+            .select("id", F.col("other_id").alias("pivot")).distinct())
 
 
 def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough. Large groups are dealt out in
     parts, each with its own copy of the pivot's text."""
+    pairs = reliable_checkpoint(pairs)
     parts = pairs.groupBy("pivot").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK_GROUP).cast("int").alias("parts"))
     members = pairs.join(parts, "pivot").select(
         "id", "pivot", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(True).alias("member"))

@@ -120,6 +120,29 @@ def test_near_copies_meet_through_an_original_in_their_middle(spark):
     assert [r.doc_id for r in found.where("kept").collect()] == [0]
 
 
+def test_copies_just_below_the_threshold_are_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(5)
+    original, few = _text(rng, 150).split(), ["the", "of", "and"]  # edits of few words, which copies share by chance
+    texts = [original]
+    for _ in range(300):
+        words = list(original)
+        for k in rng.sample(range(150), rng.randrange(5, 12)):
+            words[k] = rng.choice([*few, f"edit{rng.random()}", ""])
+        texts.append(" ".join(words).split())
+    sets = [{tuple(w[k:k + 3]) for k in range(len(w) - 2)} for w in texts]
+    root = list(range(len(sets)))
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if 100 * len(a & b) >= 85 * len(a | b)]
+    for _ in range(20):
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
+    compared, linked = [], near_dedup._linked
+    monkeypatch.setattr(near_dedup, "_linked", lambda texts, pairs, *rest: compared.append(pairs.count()) or linked(texts, pairs, *rest))
+    rows = [(i, " ".join(w)) for i, w in enumerate(texts)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+    assert len(set(root)) > 100 and sum(compared) < 10 * len(texts)
+
+
 def test_pairs_at_the_threshold_share_a_table():
     rows = [" ".join([f"both{i}x{k}" for k in range(80)] + [f"own{i}x{side}x{k}" for k in range(10)]) for i in range(4000) for side in (0, 1)]
     batch = pa.RecordBatch.from_pydict({"id": range(len(rows)), "version": range(len(rows)), "text": rows})
