@@ -28,6 +28,7 @@ SEPARATOR = BREAK.copy()
 SEPARATOR[[0x20, 0x09]] = True
 TRIE_PHRASES = 2_000_000  # frequent words fetched at a time for the table that numbers them
 SLICE_BYTES = 256 << 10  # text that a worker holds at a time
+PHRASES_HELD = 1 << 18  # counted phrases that a worker gathers before it hands them on
 HASH_BITS = 26  # the broadcast table that marks the hashes of frequent phrases has 2 ** 26 bits
 UNKNOWN_LANGUAGE = "und"
 
@@ -88,33 +89,49 @@ def _columns(size: int, words: int) -> list[str]:
     return [f"part{i}" for i in range(len(_widths(size, words)))]
 
 
-def _distinct(columns: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The distinct rows of some columns and how often each occurs."""
-    order = np.lexsort(columns)
-    columns = [column[order] for column in columns]
+def _added_up(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """The distinct rows of all columns but the last, which is added up for each of them."""
+    order = np.lexsort(columns[:-1])
+    *columns, n = (column[order] for column in columns)
     new = np.ones(len(order), bool)
     new[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
     first = np.flatnonzero(new)
-    return [column[first] for column in columns], np.diff(np.append(first, len(order)))
+    return [*(column[first] for column in columns), np.add.reduceat(n, first) if len(first) else n]
+
+
+def _gathered(counts: Iterator[list[np.ndarray]]) -> Iterator[list[np.ndarray]]:
+    """Counts of many slices, with those of the same phrase added up as far as memory allows."""
+    held, rows = [], 0
+    for some in counts:
+        held.append(some)
+        rows += len(some[-1])
+        if rows >= PHRASES_HELD:
+            held = [_added_up([np.concatenate(column) for column in zip(*held)])]
+            rows = len(held[0][-1])
+            if rows >= PHRASES_HELD // 2:
+                yield held[0]
+                held, rows = [], 0
+    if rows:
+        yield _added_up([np.concatenate(column) for column in zip(*held)])
 
 
 def _count_phrases(frequent, marks, size: int):
     """Every distinct phrase of ``size`` frequent words whose shorter phrases are marked, as numbers
     made of the places of its words in ``frequent``, and how often it occurs."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         words = frequent.value
         for batch in batches:
             for piece in slices(batch, limit=SLICE_BYTES):
                 text = read_text(piece)
-                count = len(text.key) - size + 1
-                if count <= 0:
+                places = len(text.key) - size + 1
+                if places <= 0:
                     continue
                 place = np.minimum(np.searchsorted(words, text.key), len(words) - 1)
                 known = words[place] == text.key
-                fits = text.part[:count] == text.part[size - 1:]
+                fits = text.part[:places] == text.part[size - 1:]
                 for i in range(size):
-                    fits &= known[i:i + count]
+                    fits &= known[i:i + places]
                 if marks:
                     shorter = _marked(marks.value, combine(text.key, size - 1))
                     fits &= shorter[:-1] & shorter[1:]
@@ -122,8 +139,11 @@ def _count_phrases(frequent, marks, size: int):
                 for width in _widths(size, len(words)):
                     columns.append(reduce(lambda number, i: number * len(words) + place[at + i], range(width), np.zeros(len(at), np.int64)))
                     at = at + width
-                phrases, n = _distinct(columns)
-                yield pa.RecordBatch.from_arrays([*map(pa.array, phrases), pa.array(n)], [*_columns(size, len(words)), "n"])
+                yield _added_up([*columns, np.ones(len(at), np.int64)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counts in _gathered(count(batches)):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, counts)], [*_columns(size, len(frequent.value)), "n"])
 
     return run
 

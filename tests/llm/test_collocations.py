@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rillet.llm import collocations
@@ -89,3 +92,14 @@ def test_the_driver_holds_no_phrases(spark, monkeypatch):
     rows = [("en", " ".join(f"w{rng.randrange(40)}" for _ in range(20_000)))]
     got = collocations.collocations(spark.createDataFrame(rows, "lang string, text string"), min_count=2)
     assert got.count() == 2000 and max(table.num_rows for table in fetched) <= 40
+
+
+@pytest.mark.parametrize("held", [1 << 18, 40, 1])
+def test_a_phrase_of_many_texts_is_handed_on_once(monkeypatch, held):
+    monkeypatch.setattr(collocations, "SLICE_BYTES", 100)
+    monkeypatch.setattr(collocations, "PHRASES_HELD", held)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 200, "text": ["one two three four five six seven"] * 200})
+    words = SimpleNamespace(value=np.unique(collocations.read_text(batch).key))
+    found = pa.Table.from_batches(collocations._count_phrases(words, None, 5)(iter([batch, batch])))
+    assert sum(found.column("n").to_pylist()) == 3 * 400
+    assert found.num_rows == 3 or held == 1
